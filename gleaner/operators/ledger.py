@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gleaner.functions.states import is_fatal_expr, outcome_expr
 from gleaner.operators.items import HIT_KEYS
+from gleaner.operators.keys import salted_lookup
 
 LEDGER_COLUMNS = [
     "query_id",
@@ -71,8 +72,8 @@ def classify_outcomes(checked: DataFrame, file_answers: DataFrame) -> DataFrame:
         (F.col("n_bytes") if "n_bytes" in file_answers.columns else F.lit(None).cast("bigint")).alias("_f_n_bytes"),
         (F.col("sha256") if "sha256" in file_answers.columns else F.lit(None).cast("string")).alias("_f_sha256"),
     )
-    joined = checked.join(answers, "download_url", "left")
     reached = reaches_download()
+    joined = salted_lookup(checked, answers, ["download_url"], reached)
     outcome = outcome_expr(
         F.col("is_object"),
         F.col("can_download"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.functions.states import metadata_state_expr
+from gleaner.operators.keys import salted_lookup
 from gleaner.sources.replay import METADATA_KEYS
 
 CHECK_COLUMNS = ["metadata_state", "meta_status"]
@@ -39,10 +40,11 @@ def check_metadata(hits: DataFrame, answers: DataFrame) -> DataFrame:
     ``responded`` and ``http_status`` (a transport's ``metadata`` output);
     pairs without a row got no response.
     """
+    asked = F.col("is_object") & F.col("can_download") & F.col("dataset_persistent_id").isNotNull()
     answers = answers.select(
         *METADATA_KEYS, F.col("responded").alias("_meta_responded"), F.col("http_status").alias("_meta_status")
     )
-    joined = hits.join(answers, METADATA_KEYS, "left")
+    joined = salted_lookup(hits, answers, METADATA_KEYS, asked)
     state = metadata_state_expr(
         F.col("is_object"),
         F.col("can_download"),
@@ -50,7 +52,6 @@ def check_metadata(hits: DataFrame, answers: DataFrame) -> DataFrame:
         F.col("_meta_responded"),
         F.col("_meta_status"),
     )
-    asked = F.col("is_object") & F.col("can_download") & F.col("dataset_persistent_id").isNotNull()
     return (
         joined.withColumn("metadata_state", state)
         .withColumn("meta_status", F.when(asked, F.col("_meta_status")))

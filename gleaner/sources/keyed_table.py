@@ -1,0 +1,93 @@
+"""A Parquet table updated in place by key.
+
+Rows are spread over a fixed number of buckets by a hash of a scope column
+(for a ledger, the search id) and stored partitioned by bucket.  An update
+names the scope values it replaces; only the buckets holding them are read
+and rewritten, with Spark's dynamic partition overwrite, so an update costs
+the size of the touched buckets, not of the table.  Within a touched bucket,
+rows of the named scopes are replaced by the new rows (rows that are gone
+disappear) and rows of other scopes are kept.
+
+Every rewritten bucket also holds one marker row, so a bucket whose rows
+all disappear is still overwritten; readers never see markers.  The merged
+buckets are checkpointed before the overwrite, so the write never reads the
+files it replaces.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+MARKER = "_marker"
+DEFAULT_BUCKETS = 64
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, scope_column: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path
+        self.scope_column = scope_column
+        self.buckets = buckets
+
+    def exists(self) -> bool:
+        """True once a write has committed a bucket (dynamic overwrites move
+        finished bucket folders into place, and leave no root marker)."""
+        return bool(glob.glob(os.path.join(glob.escape(self.path), f"{BUCKET}=*")))
+
+    def _bucket_of(self, column: str) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
+
+    def _raw(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def read(self) -> DataFrame | None:
+        """The stored rows (no bucket or marker columns), or None before the first write."""
+        if not self.exists():
+            return None
+        return self._raw().filter(~F.col(MARKER)).drop(BUCKET, MARKER)
+
+    def replace(self, rows: DataFrame, scopes: DataFrame | None = None) -> None:
+        """Replace the stored rows of ``scopes`` (one column, the scope
+        values; all scopes present in ``rows`` or the table when None) by
+        ``rows``."""
+        sc = self.scope_column
+        new = rows.withColumn(BUCKET, self._bucket_of(sc)).withColumn(MARKER, F.lit(False))
+        if scopes is None:
+            touched_scopes = rows.select(sc)
+            if self.exists():
+                touched_scopes = touched_scopes.unionByName(self.read().select(sc))
+        else:
+            touched_scopes = scopes.select(sc)
+        # Bucket numbers are bounded by ``self.buckets``, so this list is small.
+        touched = sorted(
+            r[0] for r in touched_scopes.select(self._bucket_of(sc).alias("b")).distinct().collect()
+        )
+        if not touched and self.exists():
+            return
+        markers = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET)).filter(
+            F.col(BUCKET).isin(touched)
+        )
+        marker_rows = markers.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields], BUCKET, F.lit(True).alias(MARKER)
+        )
+        merged = new.unionByName(marker_rows)
+        if self.exists():
+            kept = (
+                self._raw()
+                .filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER))
+                .join(touched_scopes.distinct(), sc, "left_anti")
+            )
+            merged = merged.unionByName(kept.select(*merged.columns))
+            # Materialise before overwriting the buckets this plan reads.
+            merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )

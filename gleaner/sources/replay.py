@@ -106,15 +106,14 @@ class ReplayTransport:
         if not with_content:
             return answered
         bodies = self.file_responses.select(
-            "download_url", F.col("fetched_at").alias("_fetched_at"), "content"
-        ).dropDuplicates(["download_url", "_fetched_at"])
+            F.col("download_url").alias("_b_url"), F.col("fetched_at").alias("_b_at"), "content"
+        ).dropDuplicates(["_b_url", "_b_at"])
         joined = answered.join(
             bodies,
-            (answered["download_url"] == bodies["download_url"]) & (answered["fetched_at"] == bodies["_fetched_at"]),
+            (F.col("download_url") == F.col("_b_url")) & (F.col("fetched_at") == F.col("_b_at")),
             "left",
         )
-        return joined.drop(bodies["download_url"]).drop("_fetched_at")
-
+        return joined.drop("_b_url", "_b_at")
 
 def _answer(requests: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     joined = requests.join(latest, list(keys), "left")

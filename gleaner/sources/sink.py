@@ -9,6 +9,11 @@ run changes nothing.
 
 The root must be a folder every executor can reach under the same path
 (a shared mount on a cluster).
+
+File systems limit one path component to 255 bytes, while remote names can
+be longer.  A component over the limit is stored under its first bytes plus
+a hash of the whole component (``stored_path`` in the manifest says where);
+every other component is stored exactly as named.
 """
 
 from __future__ import annotations
@@ -24,18 +29,38 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 MANIFEST_SCHEMA = StructType(
     [
         StructField("dest_path", StringType()),
+        StructField("stored_path", StringType()),
         StructField("n_bytes", LongType()),
         StructField("sha256", StringType()),
         StructField("action", StringType()),
     ]
 )
 _READ_CHUNK = 1 << 20
+# Longest path component, in bytes, most file systems accept.
+NAME_MAX = 255
+# Hex digits of the component hash kept in a shortened name.
+HASH_DIGITS = 16
+
+
+def storage_component(name: str) -> str:
+    """``name`` if it fits in NAME_MAX bytes, else a prefix of it plus ``~`` and a hash."""
+    raw = name.encode("utf-8", errors="surrogatepass")
+    if len(raw) <= NAME_MAX:
+        return name
+    digest = hashlib.sha256(raw).hexdigest()[:HASH_DIGITS]
+    prefix = raw[: NAME_MAX - HASH_DIGITS - 1].decode("utf-8", errors="ignore")
+    return f"{prefix}~{digest}"
+
+
+def storage_path(dest_path: str) -> str:
+    """The relative location ``dest_path`` is stored at."""
+    return "/".join(storage_component(part) for part in dest_path.split("/"))
 
 
 def target_path(root: str, dest_path: str) -> str:
     """Absolute location of ``dest_path`` under ``root``; refuses paths that leave it."""
     base = os.path.abspath(root)
-    target = os.path.abspath(os.path.join(base, dest_path.lstrip("/")))
+    target = os.path.abspath(os.path.join(base, storage_path(dest_path).lstrip("/")))
     if os.path.commonpath([base, target]) != base or target == base:
         raise ValueError(f"destination path leaves the storage root: {dest_path!r}")
     return target
@@ -58,7 +83,7 @@ def store_file(root: str, dest_path: str, content: bytes | None) -> tuple[int, s
         return len(data), digest, "unchanged"
     folder = os.path.dirname(target)
     os.makedirs(folder, exist_ok=True)
-    temporary = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.part")
+    temporary = os.path.join(folder, f".{uuid.uuid4().hex}.part")
     try:
         with open(temporary, "wb") as handle:
             handle.write(data)
@@ -88,6 +113,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(paths, pa.string()),
+                    pa.array([storage_path(p) for p in paths], pa.string()),
                     pa.array([r[0] for r in results], pa.int64()),
                     pa.array([r[1] for r in results], pa.string()),
                     pa.array([r[2] for r in results], pa.string()),
