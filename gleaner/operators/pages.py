@@ -27,6 +27,7 @@ from gleaner.functions.states import (
 )
 from gleaner.operators.searches import valid_searches
 from gleaner.sources.replay import PAGE_KEYS, ReplayTransport, latest_page_responses
+from gleaner.sources.storage import checkpoint_root
 
 SEARCH_COLUMNS = ["query_id", "base_url", "q", "type", "out_dir", "per_page"]
 SEARCH_PAGE_COLUMNS = ["query_id", "page_start", "page_state", "total_count", "n_items", "kept"]
@@ -70,7 +71,7 @@ def recorded_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
 
     Only offsets on the search's page grid (non-negative multiples of
     per_page) can be requested.  The result is hash-partitioned on the page
-    key, so every later use reads one shuffle and parses each body once.
+    key and checkpointed, so every later use parses each body once.
     """
     valid = _searches_for_paging(searches)
     latest = latest_page_responses(page_responses).drop("attempts")
@@ -78,7 +79,11 @@ def recorded_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
         (F.col("page_start") >= 0) & (F.col("page_start") % F.col("per_page") == 0)
     )
     decoded = decode_pages(aligned).withColumn("_k", (F.col("page_start") / F.col("per_page")).cast("bigint"))
-    return decoded.repartition(*PAGE_KEYS)
+    # The decoded pages feed several branches (the chain of ``more`` pages,
+    # its first break, the deciding page).  A reliable checkpoint parses each
+    # body once and cuts the lineage at the shared checkpoint folder.
+    checkpoint_root(decoded.sparkSession)
+    return decoded.repartition(*PAGE_KEYS).checkpoint(eager=True)
 
 
 def _first_break(valid: DataFrame, decoded: DataFrame) -> DataFrame:

@@ -74,8 +74,14 @@ def _file_sha256(path: str) -> str:
     return digest.hexdigest()
 
 
-def store_file(root: str, dest_path: str, content: bytes | None) -> tuple[int, str, str]:
-    """Write one file atomically; returns (n_bytes, sha256, action)."""
+def store_file(root: str, dest_path: str, content: bytes | None, fsync: bool = False) -> tuple[int, str, str]:
+    """Write one file atomically; returns (n_bytes, sha256, action).
+
+    The rename makes the file appear whole or not at all, also after a
+    process crash.  ``fsync`` also forces the bytes to the device before the
+    rename, against power loss on a local disk, at about a millisecond per
+    file that file systems serialise.
+    """
     data = content or b""
     digest = hashlib.sha256(data).hexdigest()
     target = target_path(root, dest_path)
@@ -87,8 +93,9 @@ def store_file(root: str, dest_path: str, content: bytes | None) -> tuple[int, s
     try:
         with open(temporary, "wb") as handle:
             handle.write(data)
-            handle.flush()
-            os.fsync(handle.fileno())
+            if fsync:
+                handle.flush()
+                os.fsync(handle.fileno())
         os.replace(temporary, target)
     except BaseException:
         if os.path.exists(temporary):
@@ -97,19 +104,23 @@ def store_file(root: str, dest_path: str, content: bytes | None) -> tuple[int, s
     return len(data), digest, "written"
 
 
-def write_files(files: DataFrame, root: str) -> DataFrame:
+def write_files(files: DataFrame, root: str, partitions: int | None = None, fsync: bool = False) -> DataFrame:
     """Write ``content`` of each row to ``root/dest_path``; one manifest row per file.
 
     ``files`` has one row per distinct ``dest_path`` with a ``content``
-    column (NULL writes an empty file).  The result is lazy: writing happens
-    when it is computed, so persist it once.
+    column (NULL writes an empty file).  Rows are hash-partitioned by path
+    into ``partitions`` writers (the default parallelism by default), so
+    writes proceed in parallel and a retried task rewrites the same paths.
+    The result is lazy: writing happens when it is computed, so persist it
+    once.
     """
+    n = partitions or files.sparkSession.sparkContext.defaultParallelism
 
     def write_batches(batches):
         for batch in batches:
             paths = batch.column("dest_path").to_pylist()
             contents = batch.column("content").to_pylist()
-            results = [store_file(root, p, c) for p, c in zip(paths, contents)]
+            results = [store_file(root, p, c, fsync) for p, c in zip(paths, contents)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(paths, pa.string()),
@@ -121,4 +132,5 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
                 names=[f.name for f in MANIFEST_SCHEMA.fields],
             )
 
-    return files.select("dest_path", "content").mapInArrow(write_batches, MANIFEST_SCHEMA)
+    spread = files.select("dest_path", "content").repartition(n, "dest_path")
+    return spread.mapInArrow(write_batches, MANIFEST_SCHEMA)
