@@ -106,7 +106,7 @@ def ledger_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
         _before(inputs.file_responses, cutoff),
     )
     location = new_run_folder(spark, "ledger_upsert")
-    files_root = os.path.join(location, "files")
+    files_root = os.path.join(location, "storage")
     store = KeyedTable(spark, os.path.join(location, "ledger_store"), "query_id")
     columns = ["query_id", "page_start", "pos", "outcome", "http_status", "download_url", "dest_path"]
     for name, run_inputs in (("first", early), ("second", inputs)):

@@ -51,6 +51,19 @@ class KeyedTable:
             return None
         return self._raw().filter(~F.col(MARKER)).drop(BUCKET, MARKER)
 
+    def buckets_of(self, scopes: DataFrame) -> list[int]:
+        """Bucket numbers holding the given scope values (at most ``buckets``)."""
+        sc = self.scope_column
+        return sorted(r[0] for r in scopes.select(self._bucket_of(sc).alias("b")).distinct().collect())
+
+    def read_scopes(self, scopes: DataFrame) -> DataFrame | None:
+        """Stored rows of the given scope values, reading only their buckets."""
+        if not self.exists():
+            return None
+        touched = self.buckets_of(scopes)
+        raw = self._raw().filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER))
+        return raw.join(scopes.select(self.scope_column).distinct(), self.scope_column, "left_semi").drop(BUCKET, MARKER)
+
     def replace(self, rows: DataFrame, scopes: DataFrame | None = None) -> None:
         """Replace the stored rows of ``scopes`` (one column, the scope
         values; all scopes present in ``rows`` or the table when None) by
@@ -64,9 +77,7 @@ class KeyedTable:
         else:
             touched_scopes = scopes.select(sc)
         # Bucket numbers are bounded by ``self.buckets``, so this list is small.
-        touched = sorted(
-            r[0] for r in touched_scopes.select(self._bucket_of(sc).alias("b")).distinct().collect()
-        )
+        touched = self.buckets_of(touched_scopes)
         if not touched and self.exists():
             return
         markers = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET)).filter(

@@ -239,3 +239,40 @@ def sha256(data):
 
 def ceil_div(a, b):
     return math.ceil(a / b)
+
+
+def cut_at_failure(ledger_rows):
+    """Per search, rows up to and including the first fatal one in (page_start, pos) order."""
+    first = {}
+    for r in ledger_rows:
+        if r["fatal"]:
+            k = (r["page_start"], r["pos"])
+            if r["query_id"] not in first or k < first[r["query_id"]]:
+                first[r["query_id"]] = k
+    out = []
+    for r in ledger_rows:
+        f = first.get(r["query_id"])
+        here = (r["page_start"], r["pos"])
+        if f is None or here <= f:
+            out.append(dict(r, stopped=f == here))
+    return out
+
+
+def summary(root, ledger_rows):
+    """Per valid search: saves, hits, fatal hits and the state of its last page."""
+    pages = search_pages(root)
+    last = {}
+    for p in pages:
+        q = p["search"]["query_id"]
+        if q not in last or p["page_start"] > last[q][0]:
+            last[q] = (p["page_start"], p["page_state"])
+    out = {}
+    for s in rows(root, "searches"):
+        per_page = s["per_page"] if s["per_page"] is not None else DEFAULT_PER_PAGE
+        if per_page >= 1:
+            out[s["query_id"]] = [0, 0, 0, last.get(s["query_id"], (None, None))[1]]
+    for r in ledger_rows:
+        out[r["query_id"]][0] += r["outcome"] == "saved"
+        out[r["query_id"]][1] += 1
+        out[r["query_id"]][2] += r["fatal"]
+    return {k: tuple(v) for k, v in out.items()}
