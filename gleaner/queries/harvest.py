@@ -257,3 +257,39 @@ def orphan_responses(spark: SparkSession, root: str):
         reports.orphan_responses(inputs.file_responses, fetch_requests(frames.checked)),
         "download_url string, attempts bigint, last_at timestamp, last_status int",
     )
+
+
+def record_responses(spark: SparkSession, root: str):
+    """Run the harvest and record every answer it received into the three
+    response tables; returns one row per recorded attempt with its service.
+
+    Here recorded responses stand in for the network; with a live
+    transport the same code records what the services said.
+    """
+    from gleaner.sources.recorder import record_responses as record
+
+    inputs = load_inputs(spark, root)
+    location = new_run_folder(spark, "record_responses")
+    run_harvest(spark, inputs, os.path.join(location, "run"))
+    folders = record(spark, os.path.join(location, "run"), os.path.join(location, "recorded"))
+    read = spark.read.parquet
+    parts = [
+        read(folders["page_responses"]).select(
+            F.lit("search").alias("service"),
+            F.concat_ws(" ", "query_id", F.col("page_start").cast("string")).alias("request"),
+            "fetched_at", "http_status", "error", F.octet_length("body").cast("bigint").alias("n_bytes"),
+        ),
+        read(folders["metadata_responses"]).select(
+            F.lit("metadata").alias("service"),
+            F.concat_ws(" ", "base_url", "dataset_persistent_id").alias("request"),
+            "fetched_at", "http_status", "error", F.lit(0).cast("bigint").alias("n_bytes"),
+        ),
+        read(folders["file_responses"]).select(
+            F.lit("file").alias("service"), F.col("download_url").alias("request"),
+            "fetched_at", "http_status", "error", F.length("content").cast("bigint").alias("n_bytes"),
+        ),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return shaped(
+        out, "service string, request string, fetched_at timestamp, http_status int, error string, n_bytes bigint"
+    )
