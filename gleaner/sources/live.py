@@ -120,11 +120,13 @@ class LiveTransport:
         self.search_timeout, self.metadata_timeout, self.file_timeout = timeouts
 
     def _by_host(self, requests: DataFrame, url_col: str, spread_col: str) -> DataFrame:
+        """Requests to one host go to ``partitions_per_host`` partitions, so
+        that many requests at most are in flight per host.  The partition
+        count is explicit, so adaptive execution keeps it."""
         host = host_of(F.col(url_col))
-        if self.partitions_per_host == 1:
-            return requests.repartition(host)
-        salt = F.pmod(F.hash(F.col(spread_col)), F.lit(self.partitions_per_host))
-        return requests.repartition(host, salt)
+        salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(self.partitions_per_host))
+        n = requests.sparkSession.sparkContext.defaultParallelism
+        return requests.repartition(n, F.xxhash64(host, salt))
 
     def _run(self, requests: DataFrame, build, body_type, body_name: str, timeout: float) -> DataFrame:
         out_schema = StructType(

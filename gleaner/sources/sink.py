@@ -24,6 +24,7 @@ import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 MANIFEST_SCHEMA = StructType(
@@ -132,5 +133,8 @@ def write_files(files: DataFrame, root: str, partitions: int | None = None, fsyn
                 names=[f.name for f in MANIFEST_SCHEMA.fields],
             )
 
-    spread = files.select("dest_path", "content").repartition(n, "dest_path")
+    # A hash expression of the path, not the bare column: a grouping on
+    # dest_path upstream would make a plain repartition redundant, and then
+    # adaptive execution may coalesce that shuffle into a single writer.
+    spread = files.select("dest_path", "content").repartition(n, F.xxhash64("dest_path"))
     return spread.mapInArrow(write_batches, MANIFEST_SCHEMA)
