@@ -96,8 +96,9 @@ class KeyedTable:
             merged = merged.unionByName(kept.select(*merged.columns))
             # Materialise before overwriting the buckets this plan reads.
             merged = merged.checkpoint(eager=True)
+        # One writer per bucket: one file per rewritten bucket, not one per task and bucket.
         (
-            merged.write.mode("overwrite")
+            merged.repartition(F.col(BUCKET)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(self.path)
