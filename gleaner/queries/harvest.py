@@ -293,3 +293,10 @@ def record_responses(spark: SparkSession, root: str):
     return shaped(
         out, "service string, request string, fetched_at timestamp, http_status int, error string, n_bytes bigint"
     )
+
+
+def stopped_searches(spark: SparkSession, root: str):
+    """The searches a stop-mode harvest ended early, and whether a fatal hit
+    or an unusable page ended them: the ones to look at before a rerun."""
+    result = run_harvest(spark, load_inputs(spark, root), new_run_folder(spark, "stopped_searches"), "stop")
+    return shaped(result.stopped, "query_id string, reason string")
