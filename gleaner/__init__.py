@@ -7,4 +7,4 @@ boundary has two interchangeable forms: recorded responses joined in (replay)
 or requests sent from executors (live).
 """
 
-__all__ = ["functions", "operators", "sources", "plans", "streaming"]
+__all__ = ["functions", "operators", "sources", "plans", "streaming", "queries"]

@@ -24,7 +24,6 @@ from gleaner.plans.frames import harvest_frames
 from gleaner.plans.job import HarvestJob, Interrupted
 from gleaner.queries.shape import shaped
 from gleaner.sources.keyed_table import KeyedTable
-from gleaner.sources.replay import ReplayTransport
 from gleaner.sources.storage import new_run_folder
 from gleaner.sources.tables import HarvestInputs, load_inputs
 
