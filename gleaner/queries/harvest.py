@@ -108,8 +108,12 @@ def ledger_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
     files_root = os.path.join(location, "storage")
     store = KeyedTable(spark, os.path.join(location, "ledger_store"), "query_id")
     columns = ["query_id", "page_start", "pos", "outcome", "http_status", "download_url", "dest_path"]
+    stored_before = None
     for name, run_inputs in (("first", early), ("second", inputs)):
-        result = run_harvest(spark, run_inputs, os.path.join(location, name), files_root=files_root)
+        result = run_harvest(
+            spark, run_inputs, os.path.join(location, name), files_root=files_root, stored_before=stored_before
+        )
+        stored_before = result.files
         new = result.ledger.select(*columns)
         old = store.read()
         if old is None:
