@@ -73,6 +73,12 @@ def latest_file_responses(file_responses: DataFrame, with_hash: bool = False) ->
     return latest_attempts(file_responses, FILE_KEYS, values)
 
 
+def write_partitions(spark) -> int:
+    """Partitions for moving file bytes: at least one per core, explicit so
+    that adaptive execution keeps every writer."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 class ReplayTransport:
     """Answers page, metadata and file requests from recorded responses.
 
@@ -105,15 +111,18 @@ class ReplayTransport:
         answered = _answer(requests, latest, FILE_KEYS)
         if not with_content:
             return answered
-        bodies = self.file_responses.select(
-            F.col("download_url").alias("_b_url"), F.col("fetched_at").alias("_b_at"), "content"
-        ).dropDuplicates(["_b_url", "_b_at"])
-        joined = answered.join(
-            bodies,
-            (F.col("download_url") == F.col("_b_url")) & (F.col("fetched_at") == F.col("_b_at")),
-            "left",
+        # The bytes move once: responses are hash-partitioned by URL, each
+        # URL's latest bytes are taken on that partitioning (copies of an
+        # attempt are identical), and the requests join them by URL.
+        n = write_partitions(self.file_responses.sparkSession)
+        bodies = (
+            self.file_responses.select(F.col("download_url").alias("_b_url"), "fetched_at", "content")
+            .repartition(n, "_b_url")
+            .groupBy("_b_url")
+            .agg(F.max_by("content", "fetched_at").alias("content"))
         )
-        return joined.drop("_b_url", "_b_at")
+        joined = answered.join(bodies, F.col("download_url") == F.col("_b_url"), "left")
+        return joined.drop("_b_url")
 
 def _answer(requests: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     joined = requests.join(latest, list(keys), "left")

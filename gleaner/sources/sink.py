@@ -105,15 +105,18 @@ def store_file(root: str, dest_path: str, content: bytes | None, fsync: bool = F
     return len(data), digest, "written"
 
 
-def write_files(files: DataFrame, root: str, partitions: int | None = None, fsync: bool = False) -> DataFrame:
+def write_files(
+    files: DataFrame, root: str, partitions: int | None = None, fsync: bool = False, spread: bool = True
+) -> DataFrame:
     """Write ``content`` of each row to ``root/dest_path``; one manifest row per file.
 
     ``files`` has one row per distinct ``dest_path`` with a ``content``
     column (NULL writes an empty file).  Rows are hash-partitioned by path
     into ``partitions`` writers (the default parallelism by default), so
     writes proceed in parallel and a retried task rewrites the same paths.
-    The result is lazy: writing happens when it is computed, so persist it
-    once.
+    With ``spread`` false the rows are written in the partitions they
+    arrive in (for input already spread over enough partitions).  The result
+    is lazy: writing happens when it is computed, so persist it once.
     """
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
 
@@ -136,5 +139,7 @@ def write_files(files: DataFrame, root: str, partitions: int | None = None, fsyn
     # A hash expression of the path, not the bare column: a grouping on
     # dest_path upstream would make a plain repartition redundant, and then
     # adaptive execution may coalesce that shuffle into a single writer.
-    spread = files.select("dest_path", "content").repartition(n, F.xxhash64("dest_path"))
-    return spread.mapInArrow(write_batches, MANIFEST_SCHEMA)
+    rows = files.select("dest_path", "content")
+    if spread:
+        rows = rows.repartition(n, F.xxhash64("dest_path"))
+    return rows.mapInArrow(write_batches, MANIFEST_SCHEMA)
