@@ -93,11 +93,27 @@ class ReplayTransport:
         self.page_responses = page_responses
         self.metadata_responses = metadata_responses
         self.file_responses = file_responses
+        self._latest_pages = None
+
+    def latest_pages(self) -> DataFrame:
+        """The answer to every recorded page request, computed once.
+
+        Paging asks in rounds; the answers are hash-partitioned on the page
+        key and checkpointed on first use, so each later round shuffles only
+        its requests.
+        """
+        if self._latest_pages is None:
+            from gleaner.sources.storage import checkpoint_root
+
+            checkpoint_root(self.page_responses.sparkSession)
+            latest = latest_page_responses(self.page_responses).drop("attempts")
+            n = write_partitions(self.page_responses.sparkSession)
+            self._latest_pages = latest.repartition(n, *PAGE_KEYS).checkpoint(eager=True)
+        return self._latest_pages
 
     def pages(self, requests: DataFrame) -> DataFrame:
         """``requests`` has query_id and page_start (plus any search columns)."""
-        latest = latest_page_responses(self.page_responses).drop("attempts")
-        return _answer(requests, latest, PAGE_KEYS)
+        return _answer(requests, self.latest_pages(), PAGE_KEYS)
 
     def metadata(self, requests: DataFrame) -> DataFrame:
         """``requests`` has base_url and dataset_persistent_id."""
