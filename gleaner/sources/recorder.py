@@ -16,14 +16,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.sources.storage import committed_attempt
 from gleaner.sources.tables import conform
 
 
 def _stage_tables(spark: SparkSession, pattern: str) -> DataFrame | None:
-    paths = sorted(p for p in glob.glob(pattern) if os.path.exists(os.path.join(p, "_SUCCESS")))
-    if not paths:
+    attempts = sorted(a for a in (committed_attempt(p) for p in glob.glob(pattern)) if a)
+    if not attempts:
         return None
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*attempts)
 
 
 def recorded_responses(spark: SparkSession, run_location: str) -> dict[str, DataFrame]:

@@ -6,9 +6,12 @@ loss of any executor.  On a local master without that setting, a fresh
 folder is created and set as the session's checkpoint folder, so tests and
 single-machine runs need no setup; on a cluster the setting is required.
 
-A stage is done when its folder holds Spark's ``_SUCCESS`` marker, which a
-write commits last.  A restarted job reads finished stages back instead of
-recomputing them, so their requests are never sent again.
+Each stage attempt writes a fresh folder inside the stage's folder; once
+Spark has committed it, a small marker file naming that attempt is put in
+place with an atomic rename.  A restarted job reads committed stages back
+instead of recomputing them, so their requests are never sent again, and
+starts a new attempt for the others: nothing written earlier is deleted or
+overwritten, and a half-written attempt is simply never read.
 """
 
 from __future__ import annotations
@@ -43,25 +46,50 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "gleaner-runs", job, uuid.uuid4().hex)
 
 
+COMMITTED = "_COMMITTED"
+
+
+def committed_attempt(path: str) -> str | None:
+    """The committed attempt folder of the stage at ``path``, if any."""
+    marker = os.path.join(path, COMMITTED)
+    if not os.path.exists(marker):
+        return None
+    with open(marker) as handle:
+        return os.path.join(path, handle.read().strip())
+
+
 def is_done(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+    return committed_attempt(path) is not None
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet and return the table read back.
+    """Write ``df`` as a new attempt of the stage at ``path``, commit it and
+    return the table read back.
 
     Reading back cuts the lineage: later stages never recompute (or resend)
     what this one did.
     """
-    writer = df.write.mode("overwrite")
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(os.path.join(path, attempt))
+    pending = os.path.join(path, f".{COMMITTED}.{uuid.uuid4().hex}")
+    with open(pending, "w") as handle:
+        handle.write(attempt)
+    os.replace(pending, os.path.join(path, COMMITTED))
+    return df.sparkSession.read.parquet(os.path.join(path, attempt))
+
+
+def read_stage(spark: SparkSession, path: str) -> DataFrame | None:
+    """The committed output of the stage at ``path``, or None."""
+    attempt = committed_attempt(path)
+    return spark.read.parquet(attempt) if attempt else None
 
 
 def stage(spark: SparkSession, path: str, build, partition_by: list[str] | None = None) -> DataFrame:
-    """The finished stage at ``path``, or ``build()`` written there first."""
-    if is_done(path):
-        return spark.read.parquet(path)
+    """The committed stage at ``path``, or ``build()`` written there first."""
+    done = read_stage(spark, path)
+    if done is not None:
+        return done
     return write_stage(build(), path, partition_by)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.functions.http import status_class, utc_hour
+from gleaner.sources.storage import read_stage, write_stage
 from gleaner.streaming.sources import read_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -76,8 +77,9 @@ def run_hourly_responses(
     table = os.path.join(location, "hourly")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole (small) table each batch.
-        batch.write.mode("overwrite").parquet(table)
+        # Complete mode hands over the whole (small) table each batch; each
+        # becomes a new committed version, and readers see the latest.
+        write_stage(batch, table)
 
     query = (
         hourly_counts(attempt_stream(spark, root, max_files_per_trigger))
@@ -88,4 +90,4 @@ def run_hourly_responses(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table)
+    return read_stage(spark, table)
