@@ -16,12 +16,11 @@ files it replaces.
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.sources import fs
+
 BUCKET = "_bucket"
 MARKER = "_marker"
 DEFAULT_BUCKETS = 64
@@ -37,7 +36,7 @@ class KeyedTable:
     def exists(self) -> bool:
         """True once a write has committed a bucket (dynamic overwrites move
         finished bucket folders into place, and leave no root marker)."""
-        return bool(glob.glob(os.path.join(glob.escape(self.path), f"{BUCKET}=*")))
+        return any(name.startswith(f"{BUCKET}=") for name in fs.list_names(self.spark, self.path))
 
     def _bucket_of(self, column: str) -> F.Column:
         return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")

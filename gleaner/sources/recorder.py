@@ -10,33 +10,37 @@ nothing, so replaying the recording gives the same harvest.
 
 from __future__ import annotations
 
-import glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.sources import fs
 from gleaner.sources.storage import committed_attempt
 from gleaner.sources.tables import conform
 
 
-def _stage_tables(spark: SparkSession, pattern: str) -> DataFrame | None:
-    attempts = sorted(a for a in (committed_attempt(p) for p in glob.glob(pattern)) if a)
+def _stage_tables(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    attempts = [a for a in (committed_attempt(spark, p) for p in paths) if a]
     if not attempts:
         return None
     return spark.read.parquet(*attempts)
 
 
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    return [f"{folder}/{name}" for name in fs.list_names(spark, folder) if name.startswith(prefix)]
+
+
 def recorded_responses(spark: SparkSession, run_location: str) -> dict[str, DataFrame]:
     """The answers of the harvest run at ``run_location``, per response table."""
     out = {}
-    pages = _stage_tables(spark, os.path.join(glob.escape(run_location), "page_rounds", "round_*"))
+    pages = _stage_tables(spark, _numbered(spark, f"{run_location}/page_rounds", "round_"))
     if pages is not None:
         out["page_responses"] = conform(pages.filter(F.col("fetched_at").isNotNull()), "page_responses")
-    meta = _stage_tables(spark, os.path.join(glob.escape(run_location), "metadata"))
+    meta = _stage_tables(spark, [f"{run_location}/metadata"])
     if meta is not None:
         out["metadata_responses"] = conform(meta.filter(F.col("fetched_at").isNotNull()), "metadata_responses")
-    files = _stage_tables(spark, os.path.join(glob.escape(run_location), "downloads", "chunk_*"))
+    files = _stage_tables(spark, _numbered(spark, f"{run_location}/downloads", "chunk_"))
     if files is not None:
         out["file_responses"] = conform(files.filter(F.col("fetched_at").isNotNull()), "file_responses")
     return out

@@ -7,21 +7,27 @@ folder is created and set as the session's checkpoint folder, so tests and
 single-machine runs need no setup; on a cluster the setting is required.
 
 Each stage attempt writes a fresh folder inside the stage's folder; once
-Spark has committed it, a small marker file naming that attempt is put in
-place with an atomic rename.  A restarted job reads committed stages back
-instead of recomputing them, so their requests are never sent again, and
-starts a new attempt for the others: nothing written earlier is deleted or
-overwritten, and a half-written attempt is simply never read.
+Spark has committed it, an empty marker named after the attempt is created
+under ``_COMMITTED`` (attempt names start with a time stamp, so the latest
+marker names the current output).  A restarted job reads committed stages
+back instead of recomputing them, so their requests are never sent again,
+and starts a new attempt for the others: nothing written earlier is
+deleted or overwritten, and a half-written attempt is simply never read.
+Markers go through Hadoop's file system API, so the checkpoint folder may
+be on a distributed file system or an object store.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gleaner.sources import fs
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -49,17 +55,14 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 COMMITTED = "_COMMITTED"
 
 
-def committed_attempt(path: str) -> str | None:
-    """The committed attempt folder of the stage at ``path``, if any."""
-    marker = os.path.join(path, COMMITTED)
-    if not os.path.exists(marker):
-        return None
-    with open(marker) as handle:
-        return os.path.join(path, handle.read().strip())
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The latest committed attempt folder of the stage at ``path``, if any."""
+    markers = [n for n in fs.list_names(spark, f"{path}/{COMMITTED}") if n.startswith("attempt-")]
+    return f"{path}/{markers[-1]}" if markers else None
 
 
-def is_done(path: str) -> bool:
-    return committed_attempt(path) is not None
+def is_done(spark: SparkSession, path: str) -> bool:
+    return committed_attempt(spark, path) is not None
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -69,21 +72,19 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage: later stages never recompute (or resend)
     what this one did.
     """
-    attempt = f"attempt-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    attempt = f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(path, attempt))
-    pending = os.path.join(path, f".{COMMITTED}.{uuid.uuid4().hex}")
-    with open(pending, "w") as handle:
-        handle.write(attempt)
-    os.replace(pending, os.path.join(path, COMMITTED))
-    return df.sparkSession.read.parquet(os.path.join(path, attempt))
+    writer.parquet(f"{path}/{attempt}")
+    fs.touch(spark, f"{path}/{COMMITTED}/{attempt}")
+    return spark.read.parquet(f"{path}/{attempt}")
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame | None:
     """The committed output of the stage at ``path``, or None."""
-    attempt = committed_attempt(path)
+    attempt = committed_attempt(spark, path)
     return spark.read.parquet(attempt) if attempt else None
 
 
