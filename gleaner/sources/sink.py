@@ -7,8 +7,11 @@ file, and a task retried after a lost executor rewrites the same bytes.  A
 file that already holds exactly the bytes to write is left alone, so a second
 run changes nothing.
 
-The root must be a folder every executor can reach under the same path
-(a shared mount on a cluster).
+The root is a folder every executor can reach under the same path (a
+shared mount on a cluster), or a URI of a file system Arrow can open
+(``s3://bucket/prefix``, ``gs://...``, ``hdfs://...``).  On an object store a
+file is put whole in one request, which is already atomic, so no temporary
+name is needed.
 
 File systems limit one path component to 255 bytes, while remote names can
 be longer.  A component over the limit is stored under its first bytes plus
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import posixpath
 import uuid
 
 import pyarrow as pa
@@ -105,6 +109,39 @@ def store_file(root: str, dest_path: str, content: bytes | None, fsync: bool = F
     return len(data), digest, "written"
 
 
+def _is_uri(root: str) -> bool:
+    return "://" in root and not root.startswith("file://")
+
+
+def remote_key(base: str, dest_path: str) -> str:
+    """Object key of ``dest_path`` under ``base``; refuses paths that leave it."""
+    relative = posixpath.normpath(storage_path(dest_path).lstrip("/"))
+    if relative in (".", "") or relative == ".." or relative.startswith("../"):
+        raise ValueError(f"destination path leaves the storage root: {dest_path!r}")
+    return f"{base.rstrip('/')}/{relative}"
+
+
+def store_remote(filesystem, base: str, dest_path: str, content: bytes | None) -> tuple[int, str, str]:
+    """Put one file on an Arrow file system; returns (n_bytes, sha256, action).
+
+    A file that already holds exactly these bytes is left alone.
+    """
+    from pyarrow import fs as pafs
+
+    data = content or b""
+    digest = hashlib.sha256(data).hexdigest()
+    key = remote_key(base, dest_path)
+    info = filesystem.get_file_info(key)
+    if info.type == pafs.FileType.File and info.size == len(data):
+        with filesystem.open_input_stream(key) as stream:
+            if hashlib.sha256(stream.read()).hexdigest() == digest:
+                return len(data), digest, "unchanged"
+    filesystem.create_dir(posixpath.dirname(key), recursive=True)
+    with filesystem.open_output_stream(key) as stream:
+        stream.write(data)
+    return len(data), digest, "written"
+
+
 def write_files(
     files: DataFrame, root: str, partitions: int | None = None, fsync: bool = False, spread: bool = True
 ) -> DataFrame:
@@ -120,11 +157,26 @@ def write_files(
     """
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
 
+    remote = _is_uri(root)
+
     def write_batches(batches):
+        if remote:
+            from pyarrow import fs as pafs
+
+            filesystem, base = pafs.FileSystem.from_uri(root)
+
+            def store(p, c):
+                return store_remote(filesystem, base, p, c)
+        else:
+            local_root = root.removeprefix("file://")
+
+            def store(p, c):
+                return store_file(local_root, p, c, fsync)
+
         for batch in batches:
             paths = batch.column("dest_path").to_pylist()
             contents = batch.column("content").to_pylist()
-            results = [store_file(root, p, c, fsync) for p, c in zip(paths, contents)]
+            results = [store(p, c) for p, c in zip(paths, contents)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(paths, pa.string()),
