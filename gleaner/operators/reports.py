@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleaner.functions.http import host_of, is_http_failure
+from gleaner.functions.http import host_of, is_http_failure, utc_day
 from gleaner.functions.states import FETCHED_OUTCOMES, METADATA_REQUESTED_STATES
 from gleaner.operators.items import HIT_KEYS
 
@@ -521,8 +521,6 @@ def service_attempts(page_responses: DataFrame, metadata_responses: DataFrame, f
 
 
 def daily_responses(page_responses: DataFrame, metadata_responses: DataFrame, file_responses: DataFrame) -> DataFrame:
-    from gleaner.functions.http import utc_day
-
     status = F.col("http_status")
     failed = status.isNull() | is_http_failure(status)
     return (
