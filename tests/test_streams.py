@@ -112,3 +112,11 @@ def test_hourly_counts(spark, tmp_path):
             want[(service, hour, cls)] += 1
     got_micros = {(s, int(h.timestamp() * 1_000_000), c): n for (s, h, c), n in got.items()}
     assert got_micros == dict(want)
+
+
+def test_stream_files_equal_batch_winners(streamed):
+    got = {r["dest_path"]: (r["query_id"], r["page_start"], r["pos"], r["sha256"])
+           for r in streamed.tables.files.read().collect()}
+    winners = model.stored_files(model.ledger(_root("odd")))
+    want = {p: (w["query_id"], w["page_start"], w["pos"], model.sha256(w["content"])) for p, (w, _) in winners.items()}
+    assert got == want
