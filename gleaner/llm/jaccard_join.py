@@ -7,10 +7,14 @@ groups: it skips a pair only when both are known to be in one group.
 1. Each text becomes a sorted set of shingle hashes.  Texts with equal sets
    are one *node*, so thousands of copies cost as much as one.
 2. Any two linked sets share one of the first ``n - ceil(0.8 n) + 1``
-   shingles of each under any common order.  The order puts shingles that
-   many documents hold last, so shared passages rarely appear there.
+   shingles of each under any common order, and one more for each further
+   shingle looked at.  The order puts shingles that many documents hold last,
+   so shared passages rarely appear there.  Nodes with too few shared shingles
+   among their first ones link to nothing and go no further.
 3. A shingle held by two or more nodes names its smallest node as leader; each node
-   joins the groups of its leaders.  Large groups are cut into blocks.
+   joins the groups of its leaders.  Large groups are cut into blocks.  Short
+   parity maps of the sets bound how much two sets can share; nodes without
+   any possible partner in their groups leave before whole sets are moved.
 4. Inside a block a T-occurrence search runs over inverted lists (DivideSkip):
    short lists are merged with a heap, long ones are only probed for the
    candidates found, and those that reach the required overlap are linked.
@@ -42,7 +46,9 @@ BLOCK = 256
 #: Frequent shingles told apart at most, and bits of the membership filters: both bound what every task receives.
 FREQUENT = 1 << 17
 FILTER_BITS = 1 << 25
+MAP_BITS = 2048
 _TEXTS = 512
+_REMEMBERED = 1_000_000  # nodes by which a task tells copies it has already seen
 
 
 def needed(n: int) -> int:
@@ -50,6 +56,11 @@ def needed(n: int) -> int:
     return (80 * n + 99) // 100
 
 
+def further(n: int) -> int:
+    """How many more first shingles a set of ``n`` shows than one link takes."""
+    return n // 20
+
+
 def linked(a: int, b: int, common: int) -> bool:
     """Whether sets of sizes ``a`` and ``b`` with ``common`` shared items reach 80 % of their union."""
     return 100 * common >= 80 * (a + b - common)
@@ -61,6 +72,11 @@ def node_of(items: np.ndarray) -> int:
     return int(np.uint64(total ^ len(items)).astype(np.int64))
 
 
+def parity_map(items: np.ndarray) -> bytes:
+    """Whether an odd number of items falls in each of ``MAP_BITS`` classes.  Two sets differ in at least as many items as their maps in bits."""
+    return np.packbits(np.bincount((items >> np.uint64(40)).astype(np.int64) & (MAP_BITS - 1), minlength=MAP_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, _TEXTS):
@@ -76,7 +92,7 @@ def _digests(batches):
         keep = counts > 1
         n = int(keep.sum())
         return pa.record_batch(
-            {"doc_id": pa.nulls(n, pa.int64()), "key": pa.nulls(n, pa.int64()), "n_shingles": pa.array(counts[keep], pa.int64()), "node": pa.nulls(n, pa.int64()), "shingle": pa.array(items[keep].view(np.int64))}
+            {"doc_id": pa.nulls(n, pa.int64()), "key": pa.nulls(n, pa.int64()), "n_shingles": pa.array(counts[keep], pa.int64()), "node": pa.nulls(n, pa.int64()), "map": pa.nulls(n, pa.binary()), "shingle": pa.array(items[keep].view(np.int64))}
         )
 
     for batch in _batches(batches):
@@ -87,6 +103,7 @@ def _digests(batches):
                 "key": batch.column("key"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                "map": pa.array([parity_map(s) if len(s) else None for s in sets], pa.binary()),
                 "shingle": pa.nulls(len(sets), pa.int64()),
             }
         )
@@ -99,8 +116,8 @@ def _digests(batches):
 
 
 def first_shingles(items: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """The shingles of which every linked set shares one: rare ones by hash, then frequent ones from the rarest."""
-    count = len(items) - needed(len(items)) + 1
+    """The first shingles of a set: rare ones by hash, then frequent ones from the rarest."""
+    count = len(items) - needed(len(items)) + 1 + further(len(items))
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)
         often = frequent[at] == items
@@ -119,22 +136,64 @@ def may_have(bits: np.ndarray | None, values: np.ndarray) -> np.ndarray:
     return (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _postings(frequent: np.ndarray, rank: np.ndarray, bits: np.ndarray | None):
+def _postings(frequent: np.ndarray, rank: np.ndarray, bits: np.ndarray | None = None):
+    """First shingles of every node; with ``bits``, those that may be shared, with ``routes`` (enough for a
+    linked set to share one) and ``least`` (how many of them a linked set shares)."""
+
     def run(batches):
+        seen: set[int] = set()
         for batch in _batches(batches):
-            nodes, items = [], []
+            nodes, items, routes, least = [], [], [], []
             for own in shingle_sets(batch.column("text")):
-                if len(own):
-                    first = first_shingles(own, frequent, rank)
-                    first = first[may_have(bits, first)]
-                    items.append(first)
-                    nodes.append(np.full(len(first), node_of(own), np.int64))
+                if not len(own) or (node := node_of(own)) in seen:
+                    continue
+                if len(seen) < _REMEMBERED:
+                    seen.add(node)
+                first = first_shingles(own, frequent, rank)
+                early = np.arange(len(first)) <= len(own) - needed(len(own))
+                if bits is not None:
+                    held = may_have(bits, first)
+                    first, early = first[held], early[held]
+                    if len(first) <= further(needed(len(own))):
+                        continue
+                items.append(first)
+                routes.append(early)
+                nodes.append(np.full(len(first), node, np.int64))
+                least.append(np.full(len(first), 1 + further(needed(len(own))), np.int32))
             if items:
-                yield pa.record_batch({"shingle": pa.array(np.concatenate(items).view(np.int64)), "node": pa.array(np.concatenate(nodes))})
+                found = {"shingle": pa.array(np.concatenate(items).view(np.int64)), "node": pa.array(np.concatenate(nodes))}
+                if bits is not None:
+                    found |= {"routes": pa.array(np.concatenate(routes)), "least": pa.array(np.concatenate(least))}
+                yield pa.record_batch(found)
 
     return run
 
 
+def _with_partner(batches):
+    """Of each leader's nodes, which come together, those whose parity map allows a link with another."""
+
+    def possible(rows):
+        sizes = np.array([r[1] for r in rows])
+        maps = np.frombuffer(b"".join(r[2] for r in rows), np.uint64).reshape(len(rows), -1)
+        for i, (node, _, _) in enumerate(rows):
+            apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
+            fits = (9 * apart <= sizes + sizes[i]) & (5 * np.minimum(sizes, sizes[i]) >= 4 * np.maximum(sizes, sizes[i]))
+            if fits.sum() > 1:
+                yield node
+
+    key, rows = None, []
+    for batch in batches:
+        kept = []
+        for leader, *row in zip(*(batch.column(c).to_pylist() for c in ("leader", "node", "n_shingles", "map"))):
+            if leader != key:
+                kept += [(key, node) for node in possible(rows)] if len(rows) > 1 else []
+                key, rows = leader, []
+            rows.append(row)
+        yield pa.record_batch({"leader": pa.array([k for k, _ in kept], pa.int64()), "node": pa.array([n for _, n in kept], pa.int64())})
+    last = list(possible(rows)) if len(rows) > 1 else []
+    yield pa.record_batch({"leader": pa.array([key] * len(last), pa.int64()), "node": pa.array(last, pa.int64())})
+
+
 def _node_sets(bits: np.ndarray):
     def run(batches):
         seen: set[int] = set()
@@ -260,8 +319,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_folder(spark, "jaccard-join")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), F.col("text").cast("string").alias("text"))
-    digests = write_stage(texts.mapInArrow(_digests, "doc_id long, key long, n_shingles long, node long, shingle long"), f"{folder}/digests")
-    documents = digests.where("shingle IS NULL").drop("shingle")
+    digests = write_stage(texts.mapInArrow(_digests, "doc_id long, key long, n_shingles long, node long, map binary, shingle long"), f"{folder}/digests")
+    documents = digests.where("shingle IS NULL").drop("shingle", "map")
+    maps = digests.where("node IS NOT NULL").select("node", "n_shingles", "map")
 
     often = digests.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("n_shingles").alias("n")).where("n > 15")
     often = often.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
@@ -270,11 +330,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequent, rank = frequent[order], rank[order]
 
     only = texts.select("text")
-    postings = only.mapInArrow(_postings(frequent, rank, None), "shingle long, node long")
+    postings = only.mapInArrow(_postings(frequent, rank), "shingle long, node long")
     leaders = postings.groupBy("shingle").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader <> last")
     leaders = write_stage(leaders.drop("last"), f"{folder}/leaders")
-    shared = only.mapInArrow(_postings(frequent, rank, membership_filter(leaders.select("shingle"))), "shingle long, node long")
-    members = write_stage(shared.join(leaders, "shingle").select("leader", "node").distinct(), f"{folder}/members")
+    shared = only.mapInArrow(_postings(frequent, rank, membership_filter(leaders.select("shingle"))), "shingle long, node long, routes boolean, least int")
+    nodes = shared.join(leaders, "shingle").groupBy("node").agg(
+        F.count_distinct("shingle").alias("shared"), F.max("least").alias("least"), F.collect_set(F.when(F.col("routes"), F.col("leader"))).alias("leaders")
+    )
+    members = write_stage(nodes.where("shared >= least").select(F.explode("leaders").alias("leader"), "node"), f"{folder}/members")
+
+    sizes = members.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
+    small = members.join(sizes.where(f"n <= {BLOCK}"), "leader").select("leader", "node")
+    maps = maps.join(small.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    possible = small.join(maps, "node").repartition("leader").sortWithinPartitions("leader").mapInArrow(_with_partner, "leader long, node long")
+    members = write_stage(possible.union(members.join(sizes.where(f"n > {BLOCK}"), "leader").select("leader", "node")), f"{folder}/possible")
 
     sizes = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = members.join(sizes, "leader").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
