@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.llm.columns import constant_array, let, window_hashes
+from gleaner.sources.storage import new_run_folder, write_stage
 
 WINDOW = 8
 FILTER_BITS = 1 << 20
@@ -81,7 +82,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.transform(F.array_compact(marked), lambda m: F.struct(m["hash"].alias("hash"), m["doc_at"].alias("doc_at"), F.slice(values, m["doc_at"] + 1, WINDOW).alias("doc_values")))
 
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), let(_split(_slotted(F.col("text"))), hits).alias("hits"))
-    candidates = found.select("doc_id", "text_key", F.inline("hits"))
+    candidates = write_stage(found.select("doc_id", "text_key", F.inline("hits")), f"{new_run_folder(docs.sparkSession, 'benchmark')}/candidates")
     place = ["doc_id", "text_key", "item_id", "at"]
     aligned = candidates.join(windows, "hash").withColumn("at", F.col("doc_at") - F.col("item_at"))
     slots = F.filter(F.arrays_zip("item_values", "doc_values"), lambda p: p["item_values"].rlike("^[#~@]"))
