@@ -21,6 +21,8 @@ from gleaner.sources.storage import new_run_folder, write_stage
 
 MOST_COPIES = 3
 _BINS = 4096
+#: A plan for no more sources than this is sent to every task, which saves a shuffle of the texts.
+_FEW_SOURCES = 20_000
 _PLAN = "source string, source_size long, target double, whole long, cut long"
 
 
@@ -107,7 +109,8 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFr
     for r in running([r["of"] for r in met], 1).where("upto - s / 2 <= missing").groupBy("of").agg(F.max("bin").alias("bin")).collect():
         cut[r["of"]] += r["bin"] + 1
     rows = [(s, sizes[s], targets[s], whole.get(s, 0), cut.get(s, 0)) for s in sizes]
-    return spark.createDataFrame(rows, _PLAN)
+    plan = spark.createDataFrame(rows, _PLAN)
+    return F.broadcast(plan) if len(rows) <= _FEW_SOURCES else plan
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:

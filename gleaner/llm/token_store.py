@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +25,14 @@ from gleaner.llm.id_coder import decode_ids, encode_ids
 
 #: Ids in a chunk, unless a single document has more.
 CHUNK_IDS = 1 << 23
-_CACHED_PIECES = 400_000
+#: Longer texts are encoded in parts: the tokenizer needs many times a text's size.
+_PART = 1 << 18
 #: A space between a character that is no white space and a Latin letter always starts a new token, so texts can be cut there.
 _CUT = re.compile(r"(?<=\S)(?= [A-Za-zÀ-ÖØ-öø-ÿ])")
 
 
 class TextEncoder:
-    """Ids of texts under a byte-level BPE tokenizer file, as little-endian 32-bit integers.
-
-    Texts are cut where the tokenizer would split them anyway, and each
-    distinct piece is encoded once while it stays in the cache.
-    """
+    """Ids of texts under a byte-level BPE tokenizer file, as little-endian 32-bit integers."""
 
     def __init__(self, tokenizer_file: str, end_id: int = 0):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,19 +41,17 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, the end id last."""
-        pieces = [_CUT.split(t) for t in texts]
-        if len(self.known) > _CACHED_PIECES:
-            self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) + self.end for p in pieces]
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text, the end id last."""
+        ids, at = [], 0
+        while at < len(text):
+            cut = _CUT.search(text, at + _PART) if len(text) > at + _PART else None
+            end = cut.start() if cut else len(text)
+            part = self.tokenizer.encode_batch_fast([text[at:end]], add_special_tokens=False)[0].ids
+            ids.append(array("I", part).tobytes())
+            at = end
+        return b"".join([*ids, self.end])
 
 
 def _write(tokenizer_file: str, end_id: int):
@@ -75,15 +71,13 @@ def _write(tokenizer_file: str, end_id: int):
             )
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                for doc_id, own in zip(some.column("doc_id").to_pylist(), encode(some.column("text").to_pylist())):
-                    doc_ids.append(doc_id)
-                    ids.append(own)
-                    size += len(own) // 4
-                    if size >= CHUNK_IDS:
-                        yield chunk()
-                        doc_ids, ids, size, number = [], [], 0, number + 1
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                doc_ids.append(doc_id)
+                ids.append(encode(text.as_py()))
+                size += len(ids[-1]) // 4
+                if size >= CHUNK_IDS:
+                    yield chunk()
+                    doc_ids, ids, size, number = [], [], 0, number + 1
         if ids:
             yield chunk()
 

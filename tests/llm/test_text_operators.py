@@ -131,6 +131,14 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir, tokenizer
         start += len(own)
 
 
+def test_long_texts_are_encoded_in_parts(tokenizer_dir, monkeypatch):
+    encode = token_store.TextEncoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    texts = [t or "" for t in odd_texts(5)]
+    whole = [encode(t) for t in texts]
+    monkeypatch.setattr(token_store, "_PART", 7)
+    assert [encode(t) for t in texts] == whole
+
+
 def test_licences(spark):
     rng = random.Random(6)
     notice = licenses.NOTICES["gpl-3"][0]
