@@ -109,7 +109,7 @@ def _digests(batches):
         )
         held += sets
         size += sum(map(len, sets))
-        if size > 1 << 22:
+        if size > 1 << 20:
             yield frequent()
             held, size = [], 0
     yield frequent()

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE = 1 << 21
+PIECE = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _WORD_BYTE = np.ones(256, np.int8)
