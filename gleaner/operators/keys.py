@@ -11,6 +11,8 @@ retries place every row where it was before.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,17 +36,17 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], asks:
     ``table``.
     """
     keys = list(keys)
-    salt = F.when(asks, F.lit(0)).otherwise(F.pmod(F.xxhash64(*_salt_columns(rows)), F.lit(NULL_SPREAD)))
-    left = rows.withColumn("_lk_salt", salt)
-    for k in keys:
+    # The first key is text that says whether a row asks: "=" and the key, or "-" and a salt that matches nothing.
+    salt = F.pmod(F.xxhash64(*_salt_columns(rows)), F.lit(NULL_SPREAD))
+    first = F.col(keys[0])
+    left = rows.withColumn(f"_lk_{keys[0]}", F.when(asks & first.isNotNull(), F.concat(F.lit("="), first)).otherwise(F.concat(F.lit("-"), salt)))
+    for k in keys[1:]:
         left = left.withColumn(f"_lk_{k}", F.when(asks, F.col(k)))
     right = table.select(
-        *[F.col(k).alias(f"_rk_{k}") for k in keys],
-        F.lit(0).alias("_rk_salt"),
+        F.concat(F.lit("="), first).alias(f"_rk_{keys[0]}"),
+        *[F.col(k).alias(f"_rk_{k}") for k in keys[1:]],
         *[c for c in table.columns if c not in keys],
     )
-    cond = F.col("_lk_salt") == F.col("_rk_salt")
-    for k in keys:
-        cond = cond & (F.col(f"_lk_{k}") == F.col(f"_rk_{k}"))
+    cond = reduce(and_, (F.col(f"_lk_{k}") == F.col(f"_rk_{k}") for k in keys))
     joined = left.join(right, cond, "left")
-    return joined.drop("_lk_salt", "_rk_salt", *[f"_lk_{k}" for k in keys], *[f"_rk_{k}" for k in keys])
+    return joined.drop(*[f"_lk_{k}" for k in keys], *[f"_rk_{k}" for k in keys])

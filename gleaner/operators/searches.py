@@ -22,7 +22,7 @@ def validate_searches(searches: DataFrame) -> DataFrame:
     search's folder: their files can overwrite each other.  Sharing is found by
     counting searches per folder (an aggregate, not a pairing of searches).
     """
-    folder = F.regexp_replace(F.col("out_dir"), "/$", "")
+    folder = F.regexp_replace(F.col("out_dir"), r"/\z", "")
     with_folder = searches.withColumn("_folder", folder)
     per_folder = with_folder.groupBy("_folder").agg(F.count(F.lit(1)).alias("_n_same_folder"))
     return (

@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (which must not exist yet); an empty
     object appears whole, also on object stores."""

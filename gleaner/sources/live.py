@@ -36,7 +36,7 @@ SEARCH_TIMEOUT = 30.0
 METADATA_TIMEOUT = 30.0
 FILE_TIMEOUT = 120.0
 PAUSE_SECONDS = 0.5
-MAX_REDIRECTS = 10
+MAX_REDIRECTS = 30
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,9 @@ class LiveTransport:
     """Answers requests over the network from executors.
 
     ``requester_factory`` builds one ``send`` function per partition (tests
-    inject an in-process one); ``token`` is the repository API key.
+    inject an in-process one); ``token`` is the repository API key.  Requests
+    for search pages wait ``pause_seconds`` after the last one to the same
+    host, all others ``other_pause_seconds``.
     """
 
     live = True
@@ -111,12 +113,13 @@ class LiveTransport:
         requester_factory: Callable[[], Callable] | None = None,
         partitions_per_host: int = 1,
         pause_seconds: float = PAUSE_SECONDS,
+        other_pause_seconds: float = 0.0,
         timeouts: tuple[float, float, float] = (SEARCH_TIMEOUT, METADATA_TIMEOUT, FILE_TIMEOUT),
     ):
         self.token = token
         self.requester_factory = requester_factory or default_requester_factory
         self.partitions_per_host = max(1, int(partitions_per_host))
-        self.pause_seconds = pause_seconds
+        self.pause_seconds, self.other_pause_seconds = pause_seconds, other_pause_seconds
         self.search_timeout, self.metadata_timeout, self.file_timeout = timeouts
 
     def _by_host(self, requests: DataFrame, url_col: str, spread_col: str) -> DataFrame:
@@ -128,11 +131,11 @@ class LiveTransport:
         n = requests.sparkSession.sparkContext.defaultParallelism
         return requests.repartition(n, F.xxhash64(host, salt))
 
-    def _run(self, requests: DataFrame, build, body_type, body_name: str, timeout: float) -> DataFrame:
+    def _run(self, requests: DataFrame, build, body_type, body_name: str, timeout: float, pause: float) -> DataFrame:
         out_schema = StructType(
             list(requests.schema.fields) + RESPONSE_FIELDS + [StructField(body_name, body_type)]
         )
-        token, factory, pause = self.token, self.requester_factory, self.pause_seconds
+        token, factory = self.token, self.requester_factory
         names = requests.columns
         as_text = isinstance(body_type, StringType)
 
@@ -142,12 +145,16 @@ class LiveTransport:
             for batch in batches:
                 fetched, statuses, errors, bodies = [], [], [], []
                 for row in batch.to_pylist():
-                    url, params, token_origin = build(row)
-                    host = origin(url)
-                    if host in last_host and pause > 0:
-                        time.sleep(max(0.0, pause - (time.monotonic() - last_host[host])))
-                    answer = fetch(send, url, params, token, token_origin, timeout)
-                    last_host[host] = time.monotonic()
+                    try:
+                        url, params, token_origin = build(row)
+                        host = origin(url)
+                    except ValueError as exc:  # a malformed URL gets no answer
+                        answer = Answer(None, None, f"{type(exc).__name__}: {exc}")
+                    else:
+                        if host in last_host and pause > 0:
+                            time.sleep(max(0.0, pause - (time.monotonic() - last_host[host])))
+                        answer = fetch(send, url, params, token, token_origin, timeout)
+                        last_host[host] = time.monotonic()
                     fetched.append(datetime.now(timezone.utc))
                     statuses.append(answer.status)
                     errors.append(answer.error)
@@ -174,7 +181,7 @@ class LiveTransport:
             return row["base_url"] + SEARCH_PATH, params, origin(row["base_url"])
 
         spread = self._by_host(requests, "base_url", "page_start")
-        return self._run(spread, build, StringType(), "body", self.search_timeout)
+        return self._run(spread, build, StringType(), "body", self.search_timeout, self.pause_seconds)
 
     def metadata(self, requests: DataFrame) -> DataFrame:
         """GET {base_url}/api/datasets/:persistentId?persistentId=...; the body is dropped."""
@@ -184,7 +191,7 @@ class LiveTransport:
             return row["base_url"] + DATASET_PATH, params, origin(row["base_url"])
 
         spread = self._by_host(requests, "base_url", "dataset_persistent_id")
-        answered = self._run(spread, build, BinaryType(), "_body", self.metadata_timeout)
+        answered = self._run(spread, build, BinaryType(), "_body", self.metadata_timeout, self.other_pause_seconds)
         return answered.drop("_body")
 
     def files(self, requests: DataFrame, with_content: bool = True) -> DataFrame:
@@ -195,7 +202,7 @@ class LiveTransport:
             return row["download_url"], None, origin(row["base_url"]) if row.get("base_url") else None
 
         spread = self._by_host(requests, "download_url", "download_url")
-        answered = self._run(spread, build, BinaryType(), "content", self.file_timeout)
+        answered = self._run(spread, build, BinaryType(), "content", self.file_timeout, self.other_pause_seconds)
         return answered.withColumn("n_bytes", F.length("content").cast("bigint")).withColumn(
             "sha256", F.sha2(F.coalesce(F.col("content"), F.lit(b"").cast("binary")), 256)
         )
