@@ -20,6 +20,20 @@ from pyspark.sql import functions as F
 # JSON texts of the falsy values that are not numbers.
 FALSY_TEXTS = ["null", "false", '""', "[]", "{}"]
 
+# Numbers in fields whose text counts as it was sent.  Zeros stay numbers where
+# truth is asked for, and so do integers of up to 29 digits, which variants keep exactly.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)|-?[1-9][0-9]{29,}"
+_TEXT_FIELDS = (
+    r'("size_in_bytes"\s*:\s*|"(?:file_id|url|dataset_persistent_id)"\s*:\s*(?=-?[0-9.]*[1-9]))'
+    rf"({_NUMBER})(?=\s*[,}}])"
+)
+
+
+def keep_number_text(body: Column) -> Column:
+    """``body`` with the numbers of id, URL and size fields in quotes where
+    parsing would change how they are written (``6.50``, ``1E2``)."""
+    return F.regexp_replace(body, F.lit(_TEXT_FIELDS), F.lit('$1"$2"'))
+
 
 def variant_at(v: Column | str, path: str) -> Column:
     """The variant at ``path`` (e.g. ``"$.data.items"``); SQL NULL if absent."""
@@ -62,3 +76,8 @@ def truthy_text(v: Column | str) -> Column:
     their JSON text (``6`` gives ``"6"``); other types Spark's text form.
     """
     return F.when(truthy(v), F.try_variant_get(v, "$", "string"))
+
+
+def json_string(v: Column | str) -> Column:
+    """The value of a JSON string, also when empty; NULL for every other type."""
+    return F.when(F.startswith(json_text(v), F.lit('"')), F.try_variant_get(v, "$", "string"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.functions.json import is_json_object, truthy, truthy_text, variant_at
+from gleaner.functions.json import is_json_object, json_string, json_text, truthy, truthy_text, variant_at
 from gleaner.functions.naming import access_url_expr, dest_path_expr, file_name_expr, unsafe_name_expr
 from gleaner.operators.pages import requested_pages
 
@@ -36,6 +36,8 @@ def explode_pages(pages: DataFrame) -> DataFrame:
     ``dataset_name`` are the value as text (NULL when absent or null);
     ``file_id``, ``url`` and ``dataset_persistent_id`` are NULL when falsy;
     ``can_download`` is the truthiness of ``canDownloadFile``.
+    ``citation``, ``reported_md5`` and ``reported_size`` are what the service says
+    of the file, NULL unless strings and a size written in digits only.
     """
     hits = pages.filter(F.col("kept")).select(
         "query_id", "page_start", "base_url", "out_dir", F.posexplode("items").alias("pos", "_hit")
@@ -65,6 +67,9 @@ def explode_pages(pages: DataFrame) -> DataFrame:
         (obj & truthy(field("canDownloadFile"))).alias("can_download"),
         "base_url",
         "out_dir",
+        F.when(obj, json_string(field("dataset_citation"))).alias("citation"),
+        F.when(obj, json_string(field("md5"))).alias("reported_md5"),
+        F.when(obj & json_text(field("size_in_bytes")).rlike("^[0-9]+$"), F.try_variant_get(hit, "$.size_in_bytes", "bigint")).alias("reported_size"),
     )
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.functions.json import keep_number_text
 from gleaner.functions.states import (
     HITS_USED_STATES,
     ending_expr,
@@ -45,7 +46,7 @@ def decode_pages(answered: DataFrame, keep_body: bool = False) -> DataFrame:
     ``keep_body``.  A body that
     is not JSON, or repeats a key, parses to NULL and is ``malformed``.
     """
-    parsed = answered.withColumn("_v", F.try_parse_json("body"))
+    parsed = answered.withColumn("_v", F.try_parse_json(keep_number_text(F.col("body"))))
     v = F.col("_v")
     keep = [c for c in answered.columns if keep_body or c != "body"]
     decoded = parsed.select(
@@ -217,11 +218,12 @@ def cut_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
     return cut_fetched_pages(fetched).select("query_id", "page_start", "page_state", "hits_used", "ending")
 
 
-def next_offsets(searches: DataFrame, cut: DataFrame) -> DataFrame:
+def next_offsets(searches: DataFrame, cut: DataFrame, most: int | None = None) -> DataFrame:
     """Offsets of the next paging round for searches whose pages were all ``more``.
 
     From the search's largest requested offset L and the total T reported by
-    the page at L: L+per_page, L+2*per_page, ... below T.
+    the page at L: L+per_page, L+2*per_page, ... below T; with ``most``, no more
+    than so many of them, whatever total the service claims.
     """
     valid = _searches_for_paging(searches)
     unfinished = cut.filter(F.col("ending") == "unfinished")
@@ -231,6 +233,8 @@ def next_offsets(searches: DataFrame, cut: DataFrame) -> DataFrame:
     )
     remaining = F.ceil((F.col("_total") - F.col("_last")) / F.col("per_page").cast("double")).cast("bigint") - 1
     base = base.filter(F.col("_total").isNotNull() & (remaining >= 1))
+    if most is not None:
+        remaining = F.least(remaining, F.lit(most).cast("bigint"))
     spread = _spread_offsets(base, remaining)
     return spread.select(
         "query_id", (F.col("page_start") + F.col("_last") + F.col("per_page")).alias("page_start"), "per_page"

@@ -24,8 +24,10 @@ from gleaner.plans.frames import harvest_frames
 from gleaner.plans.job import HarvestJob, Interrupted
 from gleaner.queries.shape import shaped
 from gleaner.sources.keyed_table import KeyedTable
-from gleaner.sources.storage import new_run_folder
-from gleaner.sources.tables import HarvestInputs, load_inputs
+from gleaner.sources.recorder import REQUEST_KEYS, compact
+from gleaner.sources.sink import read_back
+from gleaner.sources.storage import new_run_folder, write_stage
+from gleaner.sources.tables import HarvestInputs, load_inputs, read_table
 
 LEDGER_DDL = (
     "query_id string, page_start bigint, pos int, file_id string, name string, metadata_state string, "
@@ -303,3 +305,68 @@ def stopped_searches(spark: SparkSession, root: str):
     or an unusable page ended them: the ones to look at before a rerun."""
     result = run_harvest(spark, load_inputs(spark, root), new_run_folder(spark, "stopped_searches"), "stop")
     return shaped(result.stopped, "query_id string, reason string")
+
+
+def stage_downloads(spark: SparkSession, root: str):
+    """Download every planned file once, straight to shared storage; returns
+    where each body lies, its length and its hash."""
+    inputs, frames = _frames(spark, root)
+    location = new_run_folder(spark, "stage_downloads")
+    staged = inputs.transport().stage(fetch_requests(frames.checked).select("download_url").distinct(), f"{location}/bodies")
+    return shaped(
+        write_stage(staged, f"{location}/downloads"),
+        "download_url string, http_status int, n_bytes bigint, sha256 string, stored_at string",
+    )
+
+
+def _files_with_hits(result, *fields: str) -> DataFrame:
+    """Stored files with ``fields`` of the hit whose save won each path."""
+    return result.files.join(result.hits.select(*HIT_KEYS, *fields), HIT_KEYS)
+
+
+def verify_files(spark: SparkSession, root: str):
+    """Read every stored file back and compare it with the size and checksum its hit reports."""
+    result = run_harvest(spark, load_inputs(spark, root), new_run_folder(spark, "verify_files"))
+    files = _files_with_hits(result, "reported_size", "reported_md5")
+    checked = files.join(read_back(result.files, f"{result.location}/storage"), "dest_path")
+    return shaped(
+        checked.withColumn("n_bytes", F.col("stored_bytes"))
+        .withColumn("size_matches", F.col("n_bytes") == F.col("reported_size"))
+        .withColumn("md5_matches", F.col("md5") == F.lower("reported_md5")),
+        "dest_path string, download_url string, n_bytes bigint, reported_size bigint, md5 string, "
+        "reported_md5 string, size_matches boolean, md5_matches boolean, is_archive boolean",
+    )
+
+
+def file_origins(spark: SparkSession, root: str):
+    """The source, dataset, citation and download time of every stored file, for credit and tracing."""
+    result = run_harvest(spark, load_inputs(spark, root), new_run_folder(spark, "file_origins"))
+    files = _files_with_hits(result, "base_url", "dataset_persistent_id", "dataset_name", "citation")
+    origins = shaped(
+        files,
+        "dest_path string, base_url string, download_url string, sha256 string, fetched_at timestamp, "
+        "dataset_persistent_id string, dataset_name string, citation string",
+    )
+    return write_stage(origins, f"{result.location}/origins")
+
+
+def compact_responses(spark: SparkSession, root: str, target: str | None = None):
+    """Write the response tables with only the answers that count (under
+    ``target``, a new run folder by default), so that replays read less and
+    give the same harvest; returns one row per request."""
+    target = target or new_run_folder(spark, "compact_responses")
+    columns = (
+        "service string, query_id string, page_start bigint, base_url string, dataset_persistent_id string, "
+        "download_url string, fetched_at timestamp, http_status int, removed bigint"
+    )
+    out = None
+    for service, name in (("search", "page_responses"), ("metadata", "metadata_responses"), ("file", "file_responses")):
+        keys = REQUEST_KEYS[name]
+        kept, counts = compact(read_table(spark, root, name), name)
+        kept.write.parquet(f"{target}/{name}.parquet")
+        stored = spark.read.parquet(f"{target}/{name}.parquet").select(*keys, "http_status")
+        absent = [c for c in ("query_id", "page_start", "base_url", "dataset_persistent_id", "download_url") if c not in keys]
+        rows = counts.join(stored, keys).select("*", F.lit(service).alias("service"), *[F.lit(None).alias(c) for c in absent])
+        part = shaped(rows, columns)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -22,9 +22,12 @@ from urllib.parse import urljoin, urlsplit
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from gleaner.functions.http import host_of
+from gleaner.sources import fs
+from gleaner.sources.bodies import STORED, BrokenBody, store_body
 
 # Header that carries the repository API key.
 TOKEN_HEADER = "X-Dataverse-key"
@@ -73,6 +76,19 @@ def default_requester_factory() -> Callable[..., tuple[int, dict, bytes]]:
     return send
 
 
+def streaming_requester_factory() -> Callable[..., tuple[int, dict, object]]:
+    """As ``default_requester_factory``, but ``send`` returns the body in pieces as they arrive."""
+    import requests
+
+    session = requests.Session()
+
+    def send(url, params, headers, timeout):
+        r = session.get(url, params=params, headers=headers, timeout=timeout, allow_redirects=False, stream=True)
+        return r.status_code, dict(r.headers), r.iter_content(1 << 20)
+
+    return send
+
+
 def fetch(send, url: str, params: dict, token: str | None, token_origin, timeout: float) -> Answer:
     """GET ``url``, following redirects by hand so the key only goes to ``token_origin``."""
     try:
@@ -118,6 +134,7 @@ class LiveTransport:
     ):
         self.token = token
         self.requester_factory = requester_factory or default_requester_factory
+        self.body_requester_factory = requester_factory or streaming_requester_factory
         self.partitions_per_host = max(1, int(partitions_per_host))
         self.pause_seconds, self.other_pause_seconds = pause_seconds, other_pause_seconds
         self.search_timeout, self.metadata_timeout, self.file_timeout = timeouts
@@ -131,11 +148,15 @@ class LiveTransport:
         n = requests.sparkSession.sparkContext.defaultParallelism
         return requests.repartition(n, F.xxhash64(host, salt))
 
-    def _run(self, requests: DataFrame, build, body_type, body_name: str, timeout: float, pause: float) -> DataFrame:
+    def _run(
+        self, requests: DataFrame, build, body_type, body_name: str, timeout: float, pause: float, keep=None
+    ) -> DataFrame:
+        """Send the requests; ``keep`` turns each usable body into the value of
+        its column while it arrives, so that no batch holds bodies."""
         out_schema = StructType(
             list(requests.schema.fields) + RESPONSE_FIELDS + [StructField(body_name, body_type)]
         )
-        token, factory = self.token, self.requester_factory
+        token, factory = self.token, self.body_requester_factory if keep else self.requester_factory
         names = requests.columns
         as_text = isinstance(body_type, StringType)
 
@@ -154,6 +175,12 @@ class LiveTransport:
                         if host in last_host and pause > 0:
                             time.sleep(max(0.0, pause - (time.monotonic() - last_host[host])))
                         answer = fetch(send, url, params, token, token_origin, timeout)
+                        if keep and answer.status is not None:
+                            try:
+                                usable = not 400 <= answer.status <= 599
+                                answer = Answer(answer.status, keep(answer.body) if usable else None, None)
+                            except BrokenBody as exc:
+                                answer = Answer(None, None, str(exc))
                         last_host[host] = time.monotonic()
                     fetched.append(datetime.now(timezone.utc))
                     statuses.append(answer.status)
@@ -166,7 +193,7 @@ class LiveTransport:
                     pa.array(fetched, pa.timestamp("us", tz="UTC")),
                     pa.array(statuses, pa.int32()),
                     pa.array(errors, pa.string()),
-                    pa.array(bodies, pa.string() if as_text else pa.binary()),
+                    pa.array(bodies, to_arrow_type(body_type)),
                 ]
                 yield pa.RecordBatch.from_arrays(arrays, names=[f.name for f in out_schema.fields])
 
@@ -206,3 +233,18 @@ class LiveTransport:
         return answered.withColumn("n_bytes", F.length("content").cast("bigint")).withColumn(
             "sha256", F.sha2(F.coalesce(F.col("content"), F.lit(b"").cast("binary")), 256)
         )
+
+    def stage(self, requests: DataFrame, folder: str) -> DataFrame:
+        """GET each download_url straight to a file under ``folder``, whatever
+        its size; adds the length, hash and place of each stored body."""
+        folder = fs.qualified(requests.sparkSession, folder)
+
+        def build(row):
+            return row["download_url"], None, origin(row["base_url"]) if row.get("base_url") else None
+
+        spread = self._by_host(requests, "download_url", "download_url")
+        answered = self._run(
+            spread, build, STORED, "_stored", self.file_timeout, self.other_pause_seconds,
+            keep=lambda body: store_body(folder, body),
+        )
+        return answered.select("*", "_stored.*").drop("_stored")

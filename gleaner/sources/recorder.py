@@ -55,3 +55,25 @@ def record_responses(spark: SparkSession, run_location: str, out_root: str) -> d
         df.write.mode("append").parquet(folder)
         folders[name] = folder
     return folders
+
+
+REQUEST_KEYS = {
+    "page_responses": ["query_id", "page_start"],
+    "metadata_responses": ["base_url", "dataset_persistent_id"],
+    "file_responses": ["download_url"],
+}
+
+
+def compact(responses: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The answer that counts of every request in response table ``name``.
+
+    Returns the table with one recorded row per request, its latest, and per
+    request the time of that row and how many ``removed`` rows it stands for.
+    Bodies of other attempts are dropped before anything is moved.
+    """
+    keys = REQUEST_KEYS[name]
+    latest = responses.groupBy(*keys).agg(
+        F.max("fetched_at").alias("fetched_at"), (F.count(F.lit(1)) - 1).alias("removed")
+    )
+    kept = responses.join(latest, [*keys, "fetched_at"], "left_semi").dropDuplicates(keys)
+    return kept.select(*responses.columns), latest

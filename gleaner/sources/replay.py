@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.sources.bodies import store_contents
+
 PAGE_KEYS = ["query_id", "page_start"]
 METADATA_KEYS = ["base_url", "dataset_persistent_id"]
 FILE_KEYS = ["download_url"]
@@ -123,22 +125,32 @@ class ReplayTransport:
     def files(self, requests: DataFrame, with_content: bool = True) -> DataFrame:
         """``requests`` has download_url; adds the chosen attempt's status,
         error, fetched_at and, with ``with_content``, its bytes."""
-        latest = latest_file_responses(self.file_responses).drop("attempts", "n_bytes")
-        answered = _answer(requests, latest, FILE_KEYS)
+        latest = latest_attempts(
+            self.file_responses, FILE_KEYS, {"http_status": F.col("http_status"), "error": F.col("error")}
+        )
+        answered = _answer(requests, latest.drop("attempts"), FILE_KEYS)
         if not with_content:
             return answered
-        # The bytes move once: responses are hash-partitioned by URL, each
-        # URL's latest bytes are taken on that partitioning (copies of an
-        # attempt are identical), and the requests join them by URL.
-        n = write_partitions(self.file_responses.sparkSession)
+        # The choice above reads no bytes.  Only the chosen attempts' bytes are
+        # moved, once; copies of an attempt are identical, so any one will do.
+        attempt = [F.col("download_url").alias("_b_url"), F.col("fetched_at").alias("_b_at")]
         bodies = (
-            self.file_responses.select(F.col("download_url").alias("_b_url"), "fetched_at", "content")
-            .repartition(n, "_b_url")
-            .groupBy("_b_url")
-            .agg(F.max_by("content", "fetched_at").alias("content"))
+            self.file_responses.select(*attempt, "content")
+            .join(answered.select(*attempt), ["_b_url", "_b_at"], "left_semi")
+            .groupBy("_b_url", "_b_at")
+            .agg(F.any_value("content").alias("content"))
         )
-        joined = answered.join(bodies, F.col("download_url") == F.col("_b_url"), "left")
-        return joined.drop("_b_url")
+        same = (F.col("download_url") == F.col("_b_url")) & (F.col("fetched_at") == F.col("_b_at"))
+        return answered.join(bodies, same, "left").drop("_b_url", "_b_at")
+
+    def stage(self, requests: DataFrame, folder: str) -> DataFrame:
+        """The recorded bodies of the usable answers to ``requests``, stored
+        under ``folder``; see ``LiveTransport.stage``."""
+        answered = self.files(requests)
+        usable = F.col("responded") & ~F.col("http_status").between(400, 599)
+        n = write_partitions(requests.sparkSession)
+        return store_contents(answered.filter(usable).repartition(n, F.xxhash64("download_url")), folder)
+
 
 def _answer(requests: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     joined = requests.join(latest, list(keys), "left")

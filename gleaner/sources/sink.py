@@ -7,29 +7,36 @@ file, and a task retried after a lost executor rewrites the same bytes.  A
 file that already holds exactly the bytes to write is left alone, so a second
 run changes nothing.
 
-The root is a folder every executor can reach under the same path (a
-shared mount on a cluster), or a URI of a file system Arrow can open
-(``s3://bucket/prefix``, ``gs://...``, ``hdfs://...``).  On an object store a
-file is put whole in one request, which is already atomic, so no temporary
-name is needed.
-
-File systems limit one path component to 255 bytes, while remote names can
-be longer.  A component over the limit is stored under its first bytes plus
-a hash of the whole component (``stored_path`` in the manifest says where);
-every other component is stored exactly as named.
+The root is any folder Spark can name.  A path without a scheme belongs to
+the session's default file system, as everywhere in Spark, so on a cluster it
+never means an executor's own disk.  Folders of the local file system (a
+mount all executors share) are written directly, all others through Arrow.
+On an object store a file is put whole in one request, which is already
+atomic, so no temporary name is needed.
+
+Every destination path has a place of its own under the root, and is stored
+as it is named.  Only the parts ``..``, ``.`` and the empty part (of ``/a`` or
+``a//b``), which would name another place, get a ``%`` in front, as do the
+parts that already look like such a name.  When the storage refuses a name
+(too long, or a folder has it), the bytes go to ``%aside`` under the root, and
+the manifest says so, with the storage's error.
 """
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import os
 import posixpath
+import re
 import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+
+from gleaner.sources import fs
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -38,48 +45,36 @@ MANIFEST_SCHEMA = StructType(
         StructField("n_bytes", LongType()),
         StructField("sha256", StringType()),
         StructField("action", StringType()),
+        StructField("error", StringType()),
     ]
 )
 _READ_CHUNK = 1 << 20
-# Longest path component, in bytes, most file systems accept.
-NAME_MAX = 255
-# Hex digits of the component hash kept in a shortened name.
-HASH_DIGITS = 16
-
-
-def storage_component(name: str) -> str:
-    """``name`` if it fits in NAME_MAX bytes, else a prefix of it plus ``~`` and a hash."""
-    raw = name.encode("utf-8", errors="surrogatepass")
-    if len(raw) <= NAME_MAX:
-        return name
-    digest = hashlib.sha256(raw).hexdigest()[:HASH_DIGITS]
-    prefix = raw[: NAME_MAX - HASH_DIGITS - 1].decode("utf-8", errors="ignore")
-    return f"{prefix}~{digest}"
+# Folder of the files whose names the storage refuses.
+ASIDE = "%aside"
+_MARKED_PARTS = re.compile(r"\.{0,2}|%+(\.{0,2}|aside)")
+# Errors by which a file system refuses a name, and words object stores use for it.
+_NAME_ERRORS = {errno.ENAMETOOLONG, errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.EINVAL, errno.EILSEQ}
+_NAME_WORDS = ("TooLong", "name too long", "null byte", "null character")
+# Schemes Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
 def storage_path(dest_path: str) -> str:
-    """The relative location ``dest_path`` is stored at."""
-    return "/".join(storage_component(part) for part in dest_path.split("/"))
+    """The place of ``dest_path`` relative to the root; no two paths share one."""
+    return "/".join(f"%{part}" if _MARKED_PARTS.fullmatch(part) else part for part in dest_path.split("/"))
 
 
-def target_path(root: str, dest_path: str) -> str:
-    """Absolute location of ``dest_path`` under ``root``; refuses paths that leave it."""
-    base = os.path.abspath(root)
-    target = os.path.abspath(os.path.join(base, storage_path(dest_path).lstrip("/")))
-    if os.path.commonpath([base, target]) != base or target == base:
-        raise ValueError(f"destination path leaves the storage root: {dest_path!r}")
-    return target
+def aside_path(dest_path: str) -> str:
+    """Where the bytes of ``dest_path`` go when the storage refuses its name."""
+    return f"{ASIDE}/{hashlib.sha256(dest_path.encode()).hexdigest()}"
 
 
-def _file_sha256(path: str) -> str:
-    digest = hashlib.sha256()
-    with open(path, "rb") as handle:
-        for chunk in iter(lambda: handle.read(_READ_CHUNK), b""):
-            digest.update(chunk)
-    return digest.hexdigest()
+def name_refused(error: Exception) -> bool:
+    """Whether the storage refused the name itself; other errors fail the task, which Spark repeats."""
+    return getattr(error, "errno", None) in _NAME_ERRORS or any(w in str(error) for w in _NAME_WORDS)
 
 
-def store_file(root: str, dest_path: str, content: bytes | None, fsync: bool = False) -> tuple[int, str, str]:
+def store_file(target: str, content: bytes | None, fsync: bool = False) -> tuple[int, str, str]:
     """Write one file atomically; returns (n_bytes, sha256, action).
 
     The rename makes the file appear whole or not at all, also after a
@@ -89,8 +84,7 @@ def store_file(root: str, dest_path: str, content: bytes | None, fsync: bool = F
     """
     data = content or b""
     digest = hashlib.sha256(data).hexdigest()
-    target = target_path(root, dest_path)
-    if os.path.isfile(target) and os.path.getsize(target) == len(data) and _file_sha256(target) == digest:
+    if os.path.isfile(target) and os.path.getsize(target) == len(data) and digests(open(target, "rb"))[1] == digest:
         return len(data), digest, "unchanged"
     folder = os.path.dirname(target)
     os.makedirs(folder, exist_ok=True)
@@ -109,43 +103,63 @@ def store_file(root: str, dest_path: str, content: bytes | None, fsync: bool = F
     return len(data), digest, "written"
 
 
-def _is_uri(root: str) -> bool:
-    return "://" in root and not root.startswith("file://")
-
-
-def remote_key(base: str, dest_path: str) -> str:
-    """Object key of ``dest_path`` under ``base``; refuses paths that leave it."""
-    relative = posixpath.normpath(storage_path(dest_path).lstrip("/"))
-    if relative in (".", "") or relative == ".." or relative.startswith("../"):
-        raise ValueError(f"destination path leaves the storage root: {dest_path!r}")
-    return f"{base.rstrip('/')}/{relative}"
-
-
-def store_remote(filesystem, base: str, dest_path: str, content: bytes | None) -> tuple[int, str, str]:
+def store_remote(filesystem, key: str, content: bytes | None) -> tuple[int, str, str]:
     """Put one file on an Arrow file system; returns (n_bytes, sha256, action).
 
-    A file that already holds exactly these bytes is left alone.
+    A file that already holds exactly these bytes is left alone.  Where files
+    are written piece by piece (HDFS), a new file gets its name once it is
+    whole.  HDFS cannot rename over an existing file, so a file whose bytes
+    changed is rewritten in place there.
     """
     from pyarrow import fs as pafs
 
     data = content or b""
     digest = hashlib.sha256(data).hexdigest()
-    key = remote_key(base, dest_path)
     info = filesystem.get_file_info(key)
     if info.type == pafs.FileType.File and info.size == len(data):
-        with filesystem.open_input_stream(key) as stream:
-            if hashlib.sha256(stream.read()).hexdigest() == digest:
-                return len(data), digest, "unchanged"
-    filesystem.create_dir(posixpath.dirname(key), recursive=True)
-    with filesystem.open_output_stream(key) as stream:
+        if digests(filesystem.open_input_stream(key))[1] == digest:
+            return len(data), digest, "unchanged"
+    folder = posixpath.dirname(key)
+    filesystem.create_dir(folder, recursive=True)
+    renames = filesystem.type_name in ("hdfs", "local") and info.type == pafs.FileType.NotFound
+    written = f"{folder}/.{uuid.uuid4().hex}.part" if renames else key
+    with filesystem.open_output_stream(written) as stream:
         stream.write(data)
+    if renames:
+        try:
+            filesystem.move(written, key)
+        except BaseException:
+            filesystem.delete_file(written)
+            raise
     return len(data), digest, "written"
 
 
+def digests(stream) -> tuple[int, str, str, bytes]:
+    """Length, SHA-256, MD5 and first four bytes of an open file, read in pieces."""
+    n_bytes, sha256, md5, head = 0, hashlib.sha256(), hashlib.md5(usedforsecurity=False), b""
+    with stream:
+        while chunk := stream.read(_READ_CHUNK):
+            head = head or bytes(chunk[:4])
+            n_bytes += len(chunk)
+            sha256.update(chunk)
+            md5.update(chunk)
+    return n_bytes, sha256.hexdigest(), md5.hexdigest(), head
+
+
+def open_root(root: str):
+    """(Arrow file system or None for local folders, base path) of a root with a scheme."""
+    scheme, rest = root.split(":", 1)
+    if scheme == "file":
+        return None, "/" + rest.lstrip("/")
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
 def write_files(
     files: DataFrame, root: str, partitions: int | None = None, fsync: bool = False, spread: bool = True
 ) -> DataFrame:
-    """Write ``content`` of each row to ``root/dest_path``; one manifest row per file.
+    """Write ``content`` of each row to its ``dest_path`` under ``root``; one manifest row per file.
 
     ``files`` has one row per distinct ``dest_path`` with a ``content``
     column (NULL writes an empty file).  Rows are hash-partitioned by path
@@ -154,39 +168,34 @@ def write_files(
     With ``spread`` false the rows are written in the partitions they
     arrive in (for input already spread over enough partitions).  The result
     is lazy: writing happens when it is computed, so persist it once.
+
+    The manifest's ``action`` is ``written``, ``unchanged`` or, with ``error``,
+    ``set_aside``.
     """
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
-
-    remote = _is_uri(root)
+    root = fs.qualified(files.sparkSession, root)
 
     def write_batches(batches):
-        if remote:
-            from pyarrow import fs as pafs
+        filesystem, base = open_root(root)
 
-            filesystem, base = pafs.FileSystem.from_uri(root)
+        def put(place, content):
+            target = f"{base.rstrip('/')}/{place}"
+            return store_remote(filesystem, target, content) if filesystem else store_file(target, content, fsync)
 
-            def store(p, c):
-                return store_remote(filesystem, base, p, c)
-        else:
-            local_root = root.removeprefix("file://")
-
-            def store(p, c):
-                return store_file(local_root, p, c, fsync)
+        def store(path, content):
+            try:
+                return path, storage_path(path), *put(storage_path(path), content), None
+            except (OSError, ValueError) as refusal:
+                if not name_refused(refusal):
+                    raise
+                n_bytes, digest, _ = put(aside_path(path), content)
+                return path, aside_path(path), n_bytes, digest, "set_aside", str(refusal)
 
         for batch in batches:
-            paths = batch.column("dest_path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            results = [store(p, c) for p, c in zip(paths, contents)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(paths, pa.string()),
-                    pa.array([storage_path(p) for p in paths], pa.string()),
-                    pa.array([r[0] for r in results], pa.int64()),
-                    pa.array([r[1] for r in results], pa.string()),
-                    pa.array([r[2] for r in results], pa.string()),
-                ],
-                names=[f.name for f in MANIFEST_SCHEMA.fields],
-            )
+            stored = [store(p.as_py(), c.as_py()) for p, c in zip(batch.column("dest_path"), batch.column("content"))]
+            columns = zip(*stored) if stored else [[]] * len(MANIFEST_SCHEMA.fields)
+            types = [pa.int64() if f.name == "n_bytes" else pa.string() for f in MANIFEST_SCHEMA.fields]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=MANIFEST_SCHEMA.names)
 
     # A hash expression of the path, not the bare column: a grouping on
     # dest_path upstream would make a plain repartition redundant, and then
@@ -195,3 +204,36 @@ def write_files(
     if spread:
         rows = rows.repartition(n, F.xxhash64("dest_path"))
     return rows.mapInArrow(write_batches, MANIFEST_SCHEMA)
+
+
+def read_back(files: DataFrame, root: str) -> DataFrame:
+    """What lies on storage for each row of a manifest: adds the stored bytes'
+    ``stored_bytes``, ``md5`` and ``is_archive`` (they begin as a ZIP file does)
+    to ``dest_path``.  Files are read in pieces, whatever their size."""
+    root = fs.qualified(files.sparkSession, root)
+    schema = StructType(
+        [
+            StructField("dest_path", StringType()),
+            StructField("stored_bytes", LongType()),
+            StructField("md5", StringType()),
+            StructField("is_archive", BooleanType()),
+        ]
+    )
+
+    def read_batches(batches):
+        filesystem, base = open_root(root)
+        for batch in batches:
+            found = []
+            for place in batch.column("stored_path").to_pylist():
+                target = f"{base.rstrip('/')}/{place}"
+                found.append(digests(filesystem.open_input_stream(target) if filesystem else open(target, "rb")))
+            arrays = [
+                batch.column("dest_path"),
+                pa.array([f[0] for f in found], pa.int64()),
+                pa.array([f[2] for f in found], pa.string()),
+                pa.array([f[3] == b"PK\x03\x04" for f in found], pa.bool_()),
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+    n = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("dest_path", "stored_path").repartition(n, F.xxhash64("dest_path")).mapInArrow(read_batches, schema)

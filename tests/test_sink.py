@@ -7,39 +7,69 @@ import os
 import pytest
 from pyarrow import fs as pafs
 
-from gleaner.sources.sink import NAME_MAX, remote_key, storage_path, store_file, store_remote
+from gleaner.sources.sink import read_back, store_file, store_remote, write_files
 
+LONG = "a" * 300 + ".qdpx"
 
-def test_long_components_are_shortened_and_distinct():
-    long_a = "a" * 300 + ".qdpx"
-    long_b = "a" * 300 + "b.qdpx"
-    sa, sb = storage_path(f"out/{long_a}"), storage_path(f"out/{long_b}")
-    assert sa != sb
-    assert all(len(part.encode()) <= NAME_MAX for part in sa.split("/"))
-    assert storage_path("out/short.qdpx") == "out/short.qdpx"
 
+def test_every_path_has_its_own_place_inside_the_root(spark, scratch_dir):
+    places = {
+        "out/f.qdpx": "out/f.qdpx",
+        "a/x": "a/x",
+        "/a/x": "%/a/x",
+        "a//x": "a/%/x",
+        "%/a/x": "%%/a/x",
+        "../files/x": "%../files/x",
+        "%../files/x": "%%../files/x",
+        "./a/x": "%./a/x",
+        "100%/x": "100%/x",
+        "s:1/é ?.qdpx": "s:1/é ?.qdpx",
+    }
+    rows = [(path, path.encode()) for path in places]
+    root = os.path.join(scratch_dir, "store")
+    manifest = write_files(spark.createDataFrame(rows, "dest_path string, content binary"), root).collect()
+    assert {r["dest_path"]: r["stored_path"] for r in manifest} == places
+    for path, place in places.items():
+        with open(os.path.join(root, place), "rb") as handle:
+            assert handle.read() == path.encode()
+    assert os.listdir(scratch_dir) == ["store"]
 
-@pytest.mark.parametrize("bad", ["../x", "a/../../x", "/..", ".."])
-def test_paths_that_leave_the_root_are_refused(tmp_path, bad):
-    with pytest.raises(ValueError):
-        store_file(str(tmp_path), bad, b"x")
-    with pytest.raises(ValueError):
-        remote_key("bucket/prefix", bad)
+
+def test_names_the_storage_refuses_keep_their_bytes(spark, scratch_dir):
+    rows = [(f"out/{LONG}", b"long"), (f"out/{LONG}b", None), ("out/short", b"PK\x03\x04")]
+    files = spark.createDataFrame(rows, "dest_path string, content binary")
+    manifest = write_files(files, scratch_dir).persist()
+    found = {r["dest_path"]: r for r in manifest.collect()}
+    assert found["out/short"]["action"] == "written" and found["out/short"]["error"] is None
+    assert len({r["stored_path"] for r in found.values()}) == 3
+    for path, content in rows[:2]:
+        assert found[path]["action"] == "set_aside" and found[path]["error"]
+        with open(os.path.join(scratch_dir, found[path]["stored_path"]), "rb") as handle:
+            assert handle.read() == (content or b"")
+    read = {r["dest_path"]: r for r in read_back(manifest, scratch_dir).collect()}
+    assert {p: r["stored_bytes"] for p, r in read.items()} == {p: len(c or b"") for p, c in rows}
+    assert all(read[p]["md5"] == hashlib.md5(c or b"").hexdigest() for p, c in rows)
+    assert [read[p]["is_archive"] for p, _ in rows] == [False, False, True]
+    manifest.unpersist()
 
 
 def test_local_write_is_idempotent(tmp_path):
-    assert store_file(str(tmp_path), "d/f.qdpx", b"abc")[2] == "written"
-    assert store_file(str(tmp_path), "d/f.qdpx", b"abc")[2] == "unchanged"
-    assert store_file(str(tmp_path), "d/f.qdpx", b"abcd")[2] == "written"
-    assert store_file(str(tmp_path), "d/e.qdpx", None) == (0, hashlib.sha256(b"").hexdigest(), "written")
+    target = str(tmp_path / "d" / "f.qdpx")
+    assert store_file(target, b"abc")[2] == "written"
+    assert store_file(target, b"abc")[2] == "unchanged"
+    assert store_file(target, b"abcd")[2] == "written"
+    assert store_file(str(tmp_path / "d" / "e.qdpx"), None) == (0, hashlib.sha256(b"").hexdigest(), "written")
     assert sorted(os.listdir(tmp_path / "d")) == ["e.qdpx", "f.qdpx"]
 
 
 def test_arrow_file_system_write_is_idempotent(tmp_path):
     filesystem = pafs.LocalFileSystem()
-    base = str(tmp_path / "store")
-    assert store_remote(filesystem, base, "d/f.qdpx", b"abc")[2] == "written"
-    assert store_remote(filesystem, base, "d/f.qdpx", b"abc")[2] == "unchanged"
-    assert store_remote(filesystem, base, "d/f.qdpx", b"xyz")[2] == "written"
-    with open(os.path.join(base, "d", "f.qdpx"), "rb") as handle:
+    key = str(tmp_path / "store" / "d" / "f.qdpx")
+    assert store_remote(filesystem, key, b"abc")[2] == "written"
+    assert store_remote(filesystem, key, b"abc")[2] == "unchanged"
+    assert store_remote(filesystem, key, b"xyz")[2] == "written"
+    with open(key, "rb") as handle:
         assert handle.read() == b"xyz"
+    assert os.listdir(tmp_path / "store" / "d") == ["f.qdpx"]
+    with pytest.raises(OSError):
+        store_remote(filesystem, str(tmp_path / "store" / LONG), b"x")
