@@ -175,7 +175,7 @@ def plan_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
     otherwise only offset 0.  The offsets can then be fetched in parallel.
     """
     valid = _searches_for_paging(searches)
-    first = recorded_pages(searches, page_responses).filter(F.col("page_start") == 0)
+    first = recorded_pages(searches, page_responses.filter(F.col("page_start") == 0))
     first = first.select("query_id", "page_state", "total_num")
     planned = valid.join(first, "query_id", "left")
     n_pages = F.when(F.col("page_state") == "more", _pages_below(F.col("total_num"))).otherwise(F.lit(1).cast("bigint"))
@@ -252,10 +252,11 @@ def next_round_pages(searches: DataFrame, page_responses: DataFrame) -> DataFram
 def replay_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Recorded responses for the planned page requests: the latest attempt,
     whether it is a response, and how many distinct attempts were recorded."""
-    from gleaner.sources.replay import latest_page_responses as latest
-
     planned = plan_pages(searches, page_responses).select("query_id", "page_start")
-    answered = planned.join(latest(page_responses), PAGE_KEYS, "left")
+    # Attempts are counted apart from the bodies, which then move once.
+    attempts = page_responses.groupBy(*PAGE_KEYS).agg(F.count_distinct("fetched_at").alias("attempts"))
+    latest = latest_page_responses(page_responses).drop("attempts")
+    answered = planned.join(latest, PAGE_KEYS, "left").join(attempts, PAGE_KEYS, "left")
     return answered.select(
         "query_id",
         "page_start",

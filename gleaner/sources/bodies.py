@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from gleaner.sources import fs
 from gleaner.sources.sink import open_root
@@ -76,3 +76,24 @@ def store_contents(answered: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, names=names + STORED.names)
 
     return answered.mapInArrow(store_batches, StructType(kept + STORED.fields))
+
+
+def with_contents(stored: DataFrame) -> DataFrame:
+    """``stored`` with the bytes at its ``stored_at`` as ``content`` (NULL
+    without a place); one body at a time is held."""
+
+    def read_batches(batches):
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            for i, place in enumerate(batch.column("stored_at").to_pylist()):
+                content = None
+                if place is not None:
+                    filesystem, path = open_root(place)
+                    with (filesystem or pafs.LocalFileSystem()).open_input_stream(path) as stream:
+                        content = stream.read()
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(i, 1).columns, pa.array([content], pa.binary())], names=[*batch.schema.names, "content"]
+                )
+
+    return stored.mapInArrow(read_batches, StructType(stored.schema.fields + [StructField("content", BinaryType())]))

@@ -1,54 +1,64 @@
-"""A Parquet table updated in place by key.
-
-Rows are spread over a fixed number of buckets by a hash of a scope column
-(for a ledger, the search id) and stored partitioned by bucket.  An update
-names the scope values it replaces; only the buckets holding them are read
-and rewritten, with Spark's dynamic partition overwrite, so an update costs
-the size of the touched buckets, not of the table.  Within a touched bucket,
-rows of the named scopes are replaced by the new rows (rows that are gone
-disappear) and rows of other scopes are kept.
-
-Every rewritten bucket also holds one marker row, so a bucket whose rows
-all disappear is still overwritten; readers never see markers.  The merged
-buckets are checkpointed before the overwrite, so the write never reads the
-files it replaces.
+"""A Parquet table updated by key, in versions.
+
+Rows are spread over buckets by a hash of a scope column (for a ledger, the
+search id).  An update names the scope values it replaces; only the buckets
+holding them are read, and their new content goes to a new folder.  One small
+version file, which appears whole or not at all, then says which folder holds
+each bucket.  An update stopped at any point leaves the version before it as it
+was, and a reader keeps the version it began with.
+
+Folders that the latest version no longer names are left in place; remove
+them by age once no reader can still be using them.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gleaner.sources import fs
 
 BUCKET = "_bucket"
-MARKER = "_marker"
 DEFAULT_BUCKETS = 64
 
 
 class KeyedTable:
+    """The table at ``path``; one writer at a time may update it."""
+
     def __init__(self, spark: SparkSession, path: str, scope_column: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path
         self.scope_column = scope_column
         self.buckets = buckets
 
+    def _version(self) -> dict | None:
+        """The latest version: its ``schema`` and the folder of each bucket that has rows."""
+        names = [n for n in fs.list_names(self.spark, f"{self.path}/versions") if n.startswith("version-")]
+        return json.loads(fs.read_text(self.spark, f"{self.path}/versions/{names[-1]}")) if names else None
+
     def exists(self) -> bool:
-        """True once a write has committed a bucket (dynamic overwrites move
-        finished bucket folders into place, and leave no root marker)."""
-        return any(name.startswith(f"{BUCKET}=") for name in fs.list_names(self.spark, self.path))
+        """True once a write has been committed."""
+        return self._version() is not None
 
     def _bucket_of(self, column: str) -> F.Column:
         return F.pmod(F.xxhash64(F.col(column)), F.lit(self.buckets)).cast("int")
 
-    def _raw(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def _rows(self, version: dict, buckets: list[int] | None = None) -> DataFrame:
+        schema = StructType.fromJson(version["schema"])
+        folders = [f for b, f in version["folders"].items() if buckets is None or int(b) in buckets]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
 
     def read(self) -> DataFrame | None:
-        """The stored rows (no bucket or marker columns), or None before the first write."""
-        if not self.exists():
-            return None
-        return self._raw().filter(~F.col(MARKER)).drop(BUCKET, MARKER)
+        """The stored rows, or None before the first write."""
+        version = self._version()
+        return version and self._rows(version)
 
     def buckets_of(self, scopes: DataFrame) -> list[int]:
         """Bucket numbers holding the given scope values (at most ``buckets``)."""
@@ -57,48 +67,34 @@ class KeyedTable:
 
     def read_scopes(self, scopes: DataFrame) -> DataFrame | None:
         """Stored rows of the given scope values, reading only their buckets."""
-        if not self.exists():
+        version = self._version()
+        if version is None:
             return None
-        touched = self.buckets_of(scopes)
-        raw = self._raw().filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER))
-        return raw.join(scopes.select(self.scope_column).distinct(), self.scope_column, "left_semi").drop(BUCKET, MARKER)
+        rows = self._rows(version, self.buckets_of(scopes))
+        return rows.join(scopes.select(self.scope_column).distinct(), self.scope_column, "left_semi")
 
     def replace(self, rows: DataFrame, scopes: DataFrame | None = None) -> None:
         """Replace the stored rows of ``scopes`` (one column, the scope
-        values; all scopes present in ``rows`` or the table when None) by
-        ``rows``."""
-        sc = self.scope_column
-        new = rows.withColumn(BUCKET, self._bucket_of(sc)).withColumn(MARKER, F.lit(False))
-        if scopes is None:
-            touched_scopes = rows.select(sc)
-            if self.exists():
-                touched_scopes = touched_scopes.unionByName(self.read().select(sc))
-        else:
-            touched_scopes = scopes.select(sc)
-        # Bucket numbers are bounded by ``self.buckets``, so this list is small.
-        touched = self.buckets_of(touched_scopes)
-        if not touched and self.exists():
-            return
-        markers = self.spark.range(self.buckets).select(F.col("id").cast("int").alias(BUCKET)).filter(
-            F.col(BUCKET).isin(touched)
-        )
-        marker_rows = markers.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields], BUCKET, F.lit(True).alias(MARKER)
-        )
-        merged = new.unionByName(marker_rows)
-        if self.exists():
-            kept = (
-                self._raw()
-                .filter(F.col(BUCKET).isin(touched) & ~F.col(MARKER))
-                .join(touched_scopes.distinct(), sc, "left_anti")
-            )
-            merged = merged.unionByName(kept.select(*merged.columns))
-            # Materialise before overwriting the buckets this plan reads.
-            merged = merged.checkpoint(eager=True)
-        # One writer per bucket: one file per rewritten bucket, not one per task and bucket.
+        values; the whole table when None) by ``rows``."""
+        version = self._version()
+        folders = dict(version["folders"]) if version and scopes is not None else {}
+        merged = rows
+        if folders:
+            touched = self.buckets_of(scopes)
+            kept = self._rows(version, touched).join(scopes.select(self.scope_column).distinct(), self.scope_column, "left_anti")
+            merged = rows.unionByName(kept.select(*rows.columns))
+            folders = {b: f for b, f in folders.items() if int(b) not in touched}
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        # Rebalancing gives small buckets one file each and splits a bucket
+        # that holds a large share of the rows among several writers.
         (
-            merged.repartition(F.col(BUCKET)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
+            merged.withColumn(BUCKET, self._bucket_of(self.scope_column))
+            .hint("rebalance", BUCKET)
+            .write.partitionBy(BUCKET)
+            .parquet(f"{self.path}/data-{name}")
         )
+        for written in fs.list_names(self.spark, f"{self.path}/data-{name}"):
+            if written.startswith(f"{BUCKET}="):
+                folders[written.removeprefix(f"{BUCKET}=")] = f"data-{name}/{written}"
+        content = json.dumps({"schema": merged.schema.jsonValue(), "folders": folders})
+        fs.write_text(self.spark, f"{self.path}/versions", f"version-{name}", content)

@@ -120,3 +120,48 @@ def test_stream_files_equal_batch_winners(streamed):
     winners = model.stored_files(model.ledger(_root("odd")))
     want = {p: (w["query_id"], w["page_start"], w["pos"], model.sha256(w["content"])) for p, (w, _) in winners.items()}
     assert got == want
+
+
+@pytest.mark.parametrize("table", ["latest_files", "hits", "saves", "files", "summary", "ledger"])
+def test_a_batch_stopped_before_a_table_is_replayed(spark, tmp_path, monkeypatch, table):
+    """A save turns into a failure in the second batch, which stops before
+    ``table`` is updated; repeating the batch gives what one run gives."""
+    import json
+    from datetime import datetime
+
+    from gleaner.sources.keyed_table import KeyedTable
+    from gleaner.sources.tables import SCHEMAS
+    from gleaner.streaming.harvest import StreamingHarvest
+
+    searches = spark.createDataFrame([("a", "http://r", "*", "file", 9, "a"), ("b", "http://r", "*", "file", 9, "b")], SCHEMAS["searches"])
+    body = json.dumps({"status": "OK", "data": {"total_count": 1, "items": [{"url": "http://f", "name": "n", "canDownloadFile": True}]}})
+    schema = ("kind string, query_id string, page_start long, base_url string, dataset_persistent_id string, download_url string, "
+              "fetched_at timestamp, http_status int, body string, content binary, error string")
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), schema)
+
+    def got(url_status, day, content):
+        return ("file", None, None, None, None, "http://f", datetime(2026, 1, day), url_status, None, content, None)
+
+    first = batch(("page", "a", 0, None, None, None, datetime(2026, 1, 1), 200, body, None, None), got(200, 1, b"x"))
+    state = StreamingHarvest(spark, searches, str(tmp_path))
+    state.process(first, 0)
+    assert [(r["dest_path"], r["sha256"]) for r in state.tables.files.read().collect()] == [("a/n", model.sha256(b"x"))]
+    replace = KeyedTable.replace
+
+    def stop(self, *args):
+        if self.path.endswith(f"/{table}"):
+            raise RuntimeError("stopped")
+        replace(self, *args)
+
+    second = batch(got(500, 2, None), ("page", "a", 0, None, None, None, datetime(2026, 1, 2), 200, body, None, None))
+    monkeypatch.setattr(KeyedTable, "replace", stop)
+    with pytest.raises(RuntimeError):
+        state.process(second, 1)
+    monkeypatch.undo()
+    state = StreamingHarvest(spark, searches, str(tmp_path))
+    state.process(second, 1)
+    assert [r["outcome"] for r in state.tables.ledger.read().collect()] == ["http_error"]
+    assert state.tables.files.read().isEmpty()
+    assert {r["query_id"]: r["total_processed"] for r in state.tables.summary.read().collect()} == {"a": 0, "b": 0}
