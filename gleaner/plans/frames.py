@@ -1,7 +1,7 @@
 """The harvest as one lazy DataFrame plan over recorded responses.
 
-These builders have no side effects: they describe the ledger and its
-derived tables so that reports can be computed straight from the recorded
+These builders send no requests and store no files (decoded pages are
+checkpointed once): they describe the ledger and its derived tables so that reports can be computed straight from the recorded
 tables.  The stored, restartable job that also writes files is
 ``gleaner.plans.job.HarvestJob``.
 """
