@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.sources import fs
+from gleaner.sources.bodies import with_contents
 from gleaner.sources.storage import committed_attempt
 from gleaner.sources.tables import conform
 
@@ -42,6 +43,8 @@ def recorded_responses(spark: SparkSession, run_location: str) -> dict[str, Data
         out["metadata_responses"] = conform(meta.filter(F.col("fetched_at").isNotNull()), "metadata_responses")
     files = _stage_tables(spark, _numbered(spark, f"{run_location}/downloads", "chunk_"))
     if files is not None:
+        if "stored_at" in files.columns:
+            files = with_contents(files)
         out["file_responses"] = conform(files.filter(F.col("fetched_at").isNotNull()), "file_responses")
     return out
 

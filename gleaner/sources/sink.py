@@ -30,6 +30,8 @@ import os
 import posixpath
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -74,7 +76,37 @@ def name_refused(error: Exception) -> bool:
     return getattr(error, "errno", None) in _NAME_ERRORS or any(w in str(error) for w in _NAME_WORDS)
 
 
-def store_file(target: str, content: bytes | None, fsync: bool = False) -> tuple[int, str, str]:
+@dataclass(frozen=True)
+class Body:
+    """The bytes of a file, which may be larger than memory; ``pieces`` gives them anew at each call."""
+
+    n_bytes: int
+    sha256: str
+    pieces: Callable[[], Iterable[bytes]]
+
+    @classmethod
+    def of(cls, content: Body | bytes | None) -> Body:
+        if isinstance(content, Body):
+            return content
+        data = content or b""
+        return cls(len(data), hashlib.sha256(data).hexdigest(), lambda: [data])
+
+    @classmethod
+    def at(cls, place: str, n_bytes: int, sha256: str) -> Body:
+        """The body in the file at ``place`` (with its scheme)."""
+
+        def pieces():
+            from pyarrow import fs as pafs
+
+            filesystem, path = open_root(place)
+            with (filesystem or pafs.LocalFileSystem()).open_input_stream(path) as stream:
+                while piece := stream.read(_READ_CHUNK):
+                    yield piece
+
+        return cls(n_bytes, sha256, pieces)
+
+
+def store_file(target: str, content: Body | bytes | None, fsync: bool = False) -> tuple[int, str, str]:
     """Write one file atomically; returns (n_bytes, sha256, action).
 
     The rename makes the file appear whole or not at all, also after a
@@ -82,16 +114,15 @@ def store_file(target: str, content: bytes | None, fsync: bool = False) -> tuple
     rename, against power loss on a local disk, at about a millisecond per
     file that file systems serialise.
     """
-    data = content or b""
-    digest = hashlib.sha256(data).hexdigest()
-    if os.path.isfile(target) and os.path.getsize(target) == len(data) and digests(open(target, "rb"))[1] == digest:
-        return len(data), digest, "unchanged"
+    body = Body.of(content)
+    if os.path.isfile(target) and os.path.getsize(target) == body.n_bytes and digests(open(target, "rb"))[1] == body.sha256:
+        return body.n_bytes, body.sha256, "unchanged"
     folder = os.path.dirname(target)
     os.makedirs(folder, exist_ok=True)
     temporary = os.path.join(folder, f".{uuid.uuid4().hex}.part")
     try:
         with open(temporary, "wb") as handle:
-            handle.write(data)
+            handle.writelines(body.pieces())
             if fsync:
                 handle.flush()
                 os.fsync(handle.fileno())
@@ -100,10 +131,10 @@ def store_file(target: str, content: bytes | None, fsync: bool = False) -> tuple
         if os.path.exists(temporary):
             os.remove(temporary)
         raise
-    return len(data), digest, "written"
+    return body.n_bytes, body.sha256, "written"
 
 
-def store_remote(filesystem, key: str, content: bytes | None) -> tuple[int, str, str]:
+def store_remote(filesystem, key: str, content: Body | bytes | None) -> tuple[int, str, str]:
     """Put one file on an Arrow file system; returns (n_bytes, sha256, action).
 
     A file that already holds exactly these bytes is left alone.  Where files
@@ -113,25 +144,25 @@ def store_remote(filesystem, key: str, content: bytes | None) -> tuple[int, str,
     """
     from pyarrow import fs as pafs
 
-    data = content or b""
-    digest = hashlib.sha256(data).hexdigest()
+    body = Body.of(content)
     info = filesystem.get_file_info(key)
-    if info.type == pafs.FileType.File and info.size == len(data):
-        if digests(filesystem.open_input_stream(key))[1] == digest:
-            return len(data), digest, "unchanged"
+    if info.type == pafs.FileType.File and info.size == body.n_bytes:
+        if digests(filesystem.open_input_stream(key))[1] == body.sha256:
+            return body.n_bytes, body.sha256, "unchanged"
     folder = posixpath.dirname(key)
     filesystem.create_dir(folder, recursive=True)
     renames = filesystem.type_name in ("hdfs", "local") and info.type == pafs.FileType.NotFound
     written = f"{folder}/.{uuid.uuid4().hex}.part" if renames else key
     with filesystem.open_output_stream(written) as stream:
-        stream.write(data)
+        for piece in body.pieces():
+            stream.write(piece)
     if renames:
         try:
             filesystem.move(written, key)
         except BaseException:
             filesystem.delete_file(written)
             raise
-    return len(data), digest, "written"
+    return body.n_bytes, body.sha256, "written"
 
 
 def digests(stream) -> tuple[int, str, str, bytes]:
@@ -159,10 +190,12 @@ def open_root(root: str):
 def write_files(
     files: DataFrame, root: str, partitions: int | None = None, fsync: bool = False, spread: bool = True
 ) -> DataFrame:
-    """Write ``content`` of each row to its ``dest_path`` under ``root``; one manifest row per file.
+    """Write each row's bytes to its ``dest_path`` under ``root``; one manifest row per file.
 
-    ``files`` has one row per distinct ``dest_path`` with a ``content``
-    column (NULL writes an empty file).  Rows are hash-partitioned by path
+    ``files`` has one row per distinct ``dest_path`` with its bytes as
+    ``content``, or with ``n_bytes``, ``sha256`` and ``stored_at``, the file that
+    holds them, which is copied in pieces whatever its size.  A NULL ``content``
+    or ``stored_at`` writes an empty file.  Rows are hash-partitioned by path
     into ``partitions`` writers (the default parallelism by default), so
     writes proceed in parallel and a retried task rewrites the same paths.
     With ``spread`` false the rows are written in the partitions they
@@ -174,6 +207,11 @@ def write_files(
     """
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
     root = fs.qualified(files.sparkSession, root)
+    placed = "stored_at" in files.columns
+    value_columns = ["stored_at", "n_bytes", "sha256"] if placed else ["content"]
+
+    def body_of(value, *known):
+        return Body.at(value, *known) if placed and value is not None else Body.of(None if placed else value)
 
     def write_batches(batches):
         filesystem, base = open_root(root)
@@ -192,7 +230,7 @@ def write_files(
                 return path, aside_path(path), n_bytes, digest, "set_aside", str(refusal)
 
         for batch in batches:
-            stored = [store(p.as_py(), c.as_py()) for p, c in zip(batch.column("dest_path"), batch.column("content"))]
+            stored = [store(path.as_py(), body_of(*(v.as_py() for v in value))) for path, *value in zip(*batch.columns)]
             columns = zip(*stored) if stored else [[]] * len(MANIFEST_SCHEMA.fields)
             types = [pa.int64() if f.name == "n_bytes" else pa.string() for f in MANIFEST_SCHEMA.fields]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=MANIFEST_SCHEMA.names)
@@ -200,7 +238,7 @@ def write_files(
     # A hash expression of the path, not the bare column: a grouping on
     # dest_path upstream would make a plain repartition redundant, and then
     # adaptive execution may coalesce that shuffle into a single writer.
-    rows = files.select("dest_path", "content")
+    rows = files.select("dest_path", *value_columns)
     if spread:
         rows = rows.repartition(n, F.xxhash64("dest_path"))
     return rows.mapInArrow(write_batches, MANIFEST_SCHEMA)

@@ -5,8 +5,10 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyarrow import fs as pafs
 
+from gleaner.sources import bodies
 from gleaner.sources.sink import read_back, store_file, store_remote, write_files
 
 LONG = "a" * 300 + ".qdpx"
@@ -53,6 +55,22 @@ def test_names_the_storage_refuses_keep_their_bytes(spark, scratch_dir):
     manifest.unpersist()
 
 
+def test_stored_bodies_are_copied_whole(spark, scratch_dir):
+    large = os.urandom(1000) * 3000  # several pieces
+    rows = [("out/large", large), (f"out/{LONG}", b"long"), ("out/empty", None)]
+    files = spark.createDataFrame(rows, "dest_path string, content binary")
+    placed = bodies.store_contents(files, os.path.join(scratch_dir, "bodies")).checkpoint()
+    nowhere = placed.limit(1).select(F.lit("out/none").alias("dest_path"), *[F.lit(None).cast(t).alias(c) for c, t in placed.dtypes[1:]])
+    root = os.path.join(scratch_dir, "store")
+    found = {r["dest_path"]: r for r in write_files(placed.unionByName(nowhere), root).collect()}
+    assert found[f"out/{LONG}"]["action"] == "set_aside"
+    for path, content in [*rows, ("out/none", None)]:
+        with open(os.path.join(root, found[path]["stored_path"]), "rb") as handle:
+            assert handle.read() == (content or b"")
+        assert found[path]["sha256"] == hashlib.sha256(content or b"").hexdigest()
+    assert {r["action"] for r in write_files(placed, root).collect()} == {"unchanged", "set_aside"}
+
+
 def test_local_write_is_idempotent(tmp_path):
     target = str(tmp_path / "d" / "f.qdpx")
     assert store_file(target, b"abc")[2] == "written"
