@@ -1,18 +1,19 @@
 """Find documents that hold benchmark items, also with numbers, names or
-units exchanged.
+units exchanged and with words added, left out or replaced.
 
 Everything is built from DataFrame functions.  Numbers, units after a number
 and capitalised words inside a sentence become typed slots; what remains is
-the template.  Windows of eight template words are hashed and joined with the
-windows of the benchmark; a fixed-size filter of the benchmark's hashes keeps
-all other windows out of the join.  Where windows of one item line up in a
-document, the slots are compared: each value of the item must always stand for
-the same value in the document.
+the template.  Windows of eight words are hashed twice, as they stand and as
+template, and joined with the windows of the benchmark; a fixed-size filter of
+the benchmark's hashes keeps all other windows out of the join.  Windows of one
+item that lie at nearby offsets in a document form one place, so a changed word
+does not part them.  There the slots are compared: each value of the item must
+always stand for the same value in the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleaner.llm.columns import constant_array, let, window_hashes
@@ -41,30 +42,68 @@ def template(values: Column) -> Column:
     return F.transform(values, lambda w: F.when(w < "a", F.when(w.startswith("#"), "#").when(w.startswith("@"), "@").otherwise(w)).when(w.startswith("~"), "~").otherwise(w))
 
 
+def literal(values: Column) -> Column:
+    """The words without the signs of slots."""
+    return F.transform(values, lambda w: F.ltrim(w, F.lit("#~@")))
+
+
 def _bits(h: Column) -> list[Column]:
     return [F.shiftrightunsigned(h, s).bitwiseAND(F.lit(FILTER_BITS - 1)) for s in (0, 32)]
 
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id, item_at, hash, item_values, item_windows`` of every window with at least half its words outside slots."""
-    values = benchmark.select("item_id", _split(_slotted(F.col("text"))).alias("v"))
-    hashed = values.withColumn("h", let(template(F.col("v")), lambda t: window_hashes(t, WINDOW)))
-    rows = hashed.select("item_id", "v", F.posexplode("h").alias("item_at", "hash"))
-    rows = rows.select("item_id", "item_at", "hash", F.slice("v", F.col("item_at") + 1, WINDOW).alias("item_values"))
-    rows = rows.where(F.size(F.filter("item_values", lambda w: w.rlike("^[#~@]"))) * 2 <= WINDOW).distinct()
-    return rows.join(rows.groupBy("item_id").agg(F.count_distinct("item_at").alias("item_windows")), "item_id")
+    """``item_id, item_key, item_size, item_at, span, hash, exact, item_values`` of the windows of every item.
+
+    An item of fewer than eight words is one window of its own length.
+    Windows as they stand are ``exact``; a template needs at least half its words outside slots.
+    """
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), _split(_slotted(F.col("text"))).alias("v")).where(F.size("v") >= WINDOW).distinct()
+    items = items.withColumn("item_size", F.size("v")).withColumn("span", F.least("item_size", F.lit(WINDOW)))
+
+    def hashed(words):
+        whole = F.array(_short_hash(words))
+        return F.when(F.col("item_size") < WINDOW, whole).otherwise(_window_hashes(words))
+
+    both = F.arrays_zip(let(literal(F.col("v")), hashed).alias("exact"), let(template(F.col("v")), hashed).alias("loose"))
+    rows = items.withColumn("h", both).select("item_id", "item_key", "item_size", "span", "v", F.posexplode("h").alias("item_at", "h"))
+    rows = rows.withColumn("item_values", F.slice("v", F.col("item_at") + 1, F.col("span"))).drop("v")
+    slots = F.size(F.filter("item_values", lambda w: w.rlike("^[#~@]")))
+    usable = (slots > 0) & (slots * 2 <= WINDOW) & (F.col("item_size") >= WINDOW)
+    kinds = F.array(F.struct(F.col("h.exact").alias("hash"), F.lit(True).alias("exact")), F.when(usable, F.struct(F.col("h.loose").alias("hash"), F.lit(False).alias("exact"))))
+    return rows.select("item_id", "item_key", "item_size", "span", "item_at", "item_values", F.inline(F.array_compact(kinds)))
+
+
+def _window_hashes(words: Column) -> Column:
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: window_hashes(hashes, WINDOW))
+
+
+def _short_hash(words: Column) -> Column:
+    """A hash of a whole list of words."""
+    return F.xxhash64(F.array_join(words, " "))
+
+
+def _short_hashes(words: Column, size: int) -> Column:
+    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda i: _short_hash(F.slice(words, i, size)))
+    return F.when(F.size(words) >= size, hashes).otherwise(F.array().cast("array<bigint>"))
+
+
+def _place_size(starts: Column, span: Column) -> Column:
+    """How many words the windows of ``span`` words at ``starts`` cover together."""
+    steps = let(F.array_sort(starts), lambda s: F.transform(s, lambda x, i: F.when(i == 0, span).otherwise(F.least(span, x - F.get(s, i - 1)))))
+    return F.aggregate(steps, F.lit(0), lambda a, x: a + x)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold at least half the windows of an item in one place.
+    """The documents that hold at least half the words of an item in one place.
 
-    Returns ``doc_id, text_key, item_id, at`` (template word where the item
-    starts), ``share`` of its windows found, ``changed`` (slot values that
-    differ) once for each document, item and place.  Items of fewer than
-    eight words have no window and are not searched; null texts hold nothing;
-    repeated documents or items give one row.
+    Returns ``doc_id, text_key, item_id, at`` (word where the item starts),
+    ``share`` of its words found in windows, ``changed`` (slot values that
+    differ) once for each document, item and place.  Items of fewer than eight
+    words are not searched; null texts hold nothing; repeated documents or items give one row.
     """
-    windows = _benchmark_windows(benchmark)
+    folder = new_run_folder(docs.sparkSession, "benchmark")
+    windows = write_stage(_benchmark_windows(benchmark), f"{folder}/windows")
+    short = sorted(r["span"] for r in windows.where(F.col("span") < WINDOW).select("span").distinct().collect())
     bits = windows.select(F.explode(F.array(*_bits(F.col("hash")))).alias("b"))
     found = bits.groupBy(F.shiftright("b", 6).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(b & 63))")).alias("w")).collect()
     held = [0] * (FILTER_BITS >> 6)
@@ -77,20 +116,50 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return low & high
 
     def hits(values):
-        hashes = let(template(values), lambda t: window_hashes(t, WINDOW))
-        marked = F.transform(hashes, lambda h, i: F.when(may_hold(h), F.struct(h.alias("hash"), i.alias("doc_at"))))
-        return F.transform(F.array_compact(marked), lambda m: F.struct(m["hash"].alias("hash"), m["doc_at"].alias("doc_at"), F.slice(values, m["doc_at"] + 1, WINDOW).alias("doc_values")))
+        marked = lambda hashes, new: F.array_compact(F.transform(hashes, lambda h, i: F.when(new(h, i) & may_hold(h), F.struct(h.alias("hash"), i.alias("doc_at")))))
+        every = lambda h, i: F.lit(True)
+
+        def both(words):
+            short_runs = [marked(_short_hashes(words, n), every) for n in short]
+            templates = _window_hashes(template(values))
+            return let(_window_hashes(words), lambda exact: F.concat(marked(exact, every), marked(templates, lambda h, i: h != F.get(exact, i)), *short_runs))
+
+        found = let(literal(values), both)
+        # One more word on either side, for names of several words.
+        near = lambda at: F.transform(F.sequence(at - 1, at + WINDOW), lambda i: F.when(i >= 0, F.get(values, i)))
+        return F.transform(found, lambda m: F.struct(m["hash"].alias("hash"), m["doc_at"].alias("doc_at"), near(m["doc_at"]).alias("doc_values")))
 
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), let(_split(_slotted(F.col("text"))), hits).alias("hits"))
-    candidates = write_stage(found.select("doc_id", "text_key", F.inline("hits")), f"{new_run_folder(docs.sparkSession, 'benchmark')}/candidates")
-    place = ["doc_id", "text_key", "item_id", "at"]
+    candidates = write_stage(found.select("doc_id", "text_key", F.inline("hits")), f"{folder}/candidates")
+    pair = ["doc_id", "text_key", "item_id", "item_key"]
     aligned = candidates.join(windows, "hash").withColumn("at", F.col("doc_at") - F.col("item_at"))
-    slots = F.filter(F.arrays_zip("item_values", "doc_values"), lambda p: p["item_values"].rlike("^[#~@]"))
-    pairs = aligned.select(*place, F.explode(slots).alias("p")).groupBy(*place, "p.item_values").agg(F.min("p.doc_values").alias("low"), F.max("p.doc_values").alias("high"))
-    checked = pairs.groupBy(*place).agg(F.sum((F.col("low") != F.col("high")).cast("int")).alias("torn"), F.sum((F.col("low") != F.col("item_values")).cast("int")).alias("changed"))
-    covered = aligned.groupBy(*place).agg((F.count_distinct("item_at") / F.max("item_windows")).alias("share")).where("share >= 0.5")
-    joined = covered.alias("c").join(checked.alias("k"), [F.col(f"c.{c}").eqNullSafe(F.col(f"k.{c}")) for c in place], "left").where("coalesce(torn, 0) = 0")
-    return joined.select("c.*", F.coalesce("changed", F.lit(0)).alias("changed"))
+    in_order = Window.partitionBy(*pair).orderBy("at")
+    apart = F.col("at") - F.lag("at").over(in_order) > F.least(F.lit(WINDOW), F.col("item_size") / 2)
+    aligned = aligned.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    aligned = write_stage(aligned.withColumn("place", F.sum("apart").over(in_order)), f"{folder}/aligned")
+    place = [*pair, "place"]
+
+    def seen(value, i):
+        around = F.slice("doc_values", i + 1, 3)
+        names = F.filter(around, lambda w: w.startswith("@"))
+        own = F.get("doc_values", i + 1)
+        return F.transform(F.when(value.startswith("@") & own.startswith("@"), names).otherwise(F.array(own)), lambda w: F.ltrim(w, F.lit("#~@")))
+
+    slots = F.transform("item_values", lambda v, i: F.when(v.rlike("^[#~@]"), F.struct(v.alias("value"), (F.col("item_at") + i).alias("word"), seen(v, i).alias("seen"))))
+    pairs = aligned.select(*place, F.inline(F.array_compact(slots))).select(*place, "value", "word", F.explode("seen").alias("seen"))
+    pairs = pairs.groupBy(*place, "value", "seen").agg(F.collect_set("word").alias("words"))
+    same = (F.col("seen") == F.ltrim("value", F.lit("#~@"))).alias("same")
+    values = pairs.groupBy(*place, "value").agg(F.max(F.struct(F.size("words").alias("n"), same)).alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("words")))).alias("n"))
+    checked = values.groupBy(*place).agg(F.max(F.col("best.n") < F.col("n")).alias("torn"), F.sum((~F.col("best.same")).cast("int")).alias("changed"))
+    share = lambda starts: _place_size(F.col(starts), F.col("span")) / F.col("item_size")
+    covered = aligned.groupBy(*place).agg(
+        F.mode("at", True).alias("at"), F.max("span").alias("span"), F.max("item_size").alias("item_size"),
+        F.collect_set("item_at").alias("all"), F.collect_set(F.when(F.col("exact"), F.col("item_at"))).alias("exact"),
+    )
+    joined = covered.alias("c").join(checked.alias("k"), [F.col(f"c.{c}").eqNullSafe(F.col(f"k.{c}")) for c in place], "left")
+    # Where values contradict each other, only what stands there word for word counts.
+    joined = joined.select("c.doc_id", "c.text_key", "c.item_id", "at", F.when(F.col("torn"), share("exact")).otherwise(share("all")).alias("share"), F.coalesce("changed", F.lit(0)).alias("changed"))
+    return joined.where("share >= 0.5").dropDuplicates(["doc_id", "text_key", "item_id", "at"])
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

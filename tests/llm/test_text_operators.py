@@ -75,6 +75,23 @@ def test_benchmark_items_are_found_also_with_other_values(spark):
     assert decontaminate.without_benchmark(docs, benchmark.limit(0)).count() == 7
 
 
+def test_benchmark_items_are_found_with_changed_words(spark):
+    item = "a train leaves the old station at noon and the guard Carla waits near the door before the second train comes"
+    texts = {
+        "added": item.replace("the guard", "the very guard"),
+        "left out": item.replace("noon and", "noon"),
+        "replaced": item.replace("guard", "porter"),
+        "longer name": item.replace("Carla", "Bruna Silva"),
+    }
+    short = item.split()[2:18]
+    texts |= {"short, added": " ".join([*short[:8], "quite", *short[8:]]), "short, replaced": " ".join([*short[:8], "quite", *short[9:]])}
+    rng = random.Random(3)
+    docs = docs_of(spark, [f"{prose(rng, 20)} {t}. {prose(rng, 20)}" for t in texts.values()] + [prose(rng, 60)])
+    benchmark = spark.createDataFrame([(1, item), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_matches(docs, benchmark).collect()}
+    assert {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2)} <= found and all(i < 7 for i, _ in found)
+
+
 def test_targets_stop_at_three_times_the_size():
     targets = mixing.weighted_targets({"b": 100, "a": 10, None: 5, "c": 50})
     assert targets["a"] == 30 and sum(targets.values()) == pytest.approx(165)
