@@ -23,11 +23,14 @@ WINDOW = 8
 FILTER_BITS = 1 << 20
 #: Units of measure and currencies that form a slot after a number.
 UNITS = "mm|cm|m|km|in|ft|mi|mg|g|kg|t|lb|oz|ml|l|s|min|h|ms|hours?|days?|weeks?|years?|minutes?|seconds?|miles?|met(?:er|re)s?|litres?|liters?|dollars?|euros?|cents?|percent|kb|mb|gb|w|kw|v|hz"
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _slotted(text: Column) -> Column:
     """The text with a sign before each slot value: ``#`` numbers, ``~`` units, ``@`` names."""
     text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[#~@]", " ")
+    text = F.regexp_replace(text, rf"({UNSPACED})", " $1 ")
     text = F.regexp_replace(text, rf"(\p{{N}}(?:[\p{{N}}.,]*\p{{N}})?)(?:\s?((?i:{UNITS}))\b)", " #$1 ~$2 ")
     text = F.regexp_replace(text, r"(?<![#\p{N}.,])(\p{N}(?:[\p{N}.,]*\p{N})?)", " #$1 ")
     return F.regexp_replace(text, r"(?<=[\p{Ll},;] )(\p{Lu}\p{L}*)", "@$1")
@@ -57,7 +60,7 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
     An item of fewer than eight words is one window of its own length.
     Windows as they stand are ``exact``; a template needs at least half its words outside slots.
     """
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), _split(_slotted(F.col("text"))).alias("v")).where(F.size("v") >= WINDOW).distinct()
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), _split(_slotted(F.col("text"))).alias("v")).where(F.size("v") > 0).distinct()
     items = items.withColumn("item_size", F.size("v")).withColumn("span", F.least("item_size", F.lit(WINDOW)))
 
     def hashed(words):
@@ -99,7 +102,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, text_key, item_id, at`` (word where the item starts),
     ``share`` of its words found in windows, ``changed`` (slot values that
     differ) once for each document, item and place.  Items of fewer than eight
-    words are not searched; null texts hold nothing; repeated documents or items give one row.
+    words are found where all their words stand in a row; null texts hold
+    nothing; repeated documents or items give one row.
     """
     folder = new_run_folder(docs.sparkSession, "benchmark")
     windows = write_stage(_benchmark_windows(benchmark), f"{folder}/windows")

@@ -92,6 +92,14 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2)} <= found and all(i < 7 for i, _ in found)
 
 
+def test_benchmark_items_without_a_template_are_found(spark):
+    items = ["What is the capital of France?", "12 + 7 = 19, 8 + 5 = 13, 4 + 9 = 13, 6 + 6 = 12", "水的沸点是多少度", "富士山"]
+    rng = random.Random(4)
+    docs = docs_of(spark, [f"{prose(rng, 9)} {t} {prose(rng, 9)}" for t in items[:2]] + [f"请问{t}呢" for t in items[2:]] + ["What is the capital of Spain?", "富山"])
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.share) for r in decontaminate.benchmark_matches(docs, benchmark).collect()) == [(i, i, 1.0) for i in range(1, 5)]
+
+
 def test_targets_stop_at_three_times_the_size():
     targets = mixing.weighted_targets({"b": 100, "a": 10, None: 5, "c": 50})
     assert targets["a"] == 30 and sum(targets.values()) == pytest.approx(165)
