@@ -29,7 +29,7 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 
 def _slotted(text: Column) -> Column:
     """The text with a sign before each slot value: ``#`` numbers, ``~`` units, ``@`` names."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[#~@]", " ")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\p{Z}#~@]+", " ")
     text = F.regexp_replace(text, rf"({UNSPACED})", " $1 ")
     text = F.regexp_replace(text, rf"(\p{{N}}(?:[\p{{N}}.,]*\p{{N}})?)(?:\s?((?i:{UNITS}))\b)", " #$1 ~$2 ")
     text = F.regexp_replace(text, r"(?<![#\p{N}.,])(\p{N}(?:[\p{N}.,]*\p{N})?)", " #$1 ")

@@ -100,6 +100,14 @@ def test_benchmark_items_without_a_template_are_found(spark):
     assert sorted((r.doc_id, r.item_id, r.share) for r in decontaminate.benchmark_matches(docs, benchmark).collect()) == [(i, i, 1.0) for i in range(1, 5)]
 
 
+def test_benchmark_items_are_found_in_any_case_and_wrapping(spark):
+    item = "then Anna met Bruno and Carla at Dover while Emil and Frida took Greta to Halle for tea"
+    texts = [item.lower(), item.upper(), item.replace(" ", "\n"), item.replace(" ", "  ")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs_of(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.share, r.changed) for r in found) == [(i, 1.0, 0) for i in range(1, 5)]
+
+
 def test_targets_stop_at_three_times_the_size():
     targets = mixing.weighted_targets({"b": 100, "a": 10, None: 5, "c": 50})
     assert targets["a"] == 30 and sum(targets.values()) == pytest.approx(165)
