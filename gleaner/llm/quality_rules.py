@@ -2,23 +2,27 @@
 tells how much a text resembles trusted prose rather than the raw corpus.
 
 Everything is built from DataFrame functions.  Texts are cut into runs of
-letters and digits and runs of other signs; single runs and pairs are hashed
-into a fixed number of buckets.  Two multinomials over the buckets are counted
-over all documents: one of the trusted documents, one of the whole corpus.  A
-document's score is the mean log ratio of its buckets, so length does not
-matter, and one threshold decides for every document.
+letters and digits and runs of other signs; single runs and pairs are counted
+over all documents, each on its own, so the model grows with the corpus.  Two
+multinomials follow: one of the trusted documents, one of the whole corpus.  A
+document's score is the mean log ratio of its runs and pairs, so length does
+not matter, and one threshold decides for every document.  The ratios stay in a
+table; only the most frequent ones also go to every task, which spares most of
+the join.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.columns import SPACE, constant_array, let, window_hashes, words
+from gleaner.llm.columns import constant_array, let, window_hashes, words
+from gleaner.sources.storage import new_run_folder, write_stage
 
-BUCKETS = 1 << 13
+#: Places for ratios that every task holds; each takes the most frequent of its n-grams, the others are joined.
+FREQUENT = 1 << 15
+#: Ratios are whole multiples of one in so many, so sums do not depend on their order.
+SCALE = 10_000
 #: Documents whose mean log ratio is lower are rejected.
 LEAST_RATIO = -0.25
 
@@ -67,23 +71,52 @@ def plain_prose(text: Column) -> Column:
     return F.coalesce((F.length(text) >= 200) & (200 * unusual <= F.length(text)), F.lit(False))
 
 
-def buckets(text: Column) -> Column:
-    """The hash buckets of a text's runs and pairs of runs."""
-    bucket = lambda *parts: F.xxhash64(*parts).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+def ngrams(text: Column) -> Column:
+    """The hashes of a text's runs and pairs of runs."""
     runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]+|[^\p{L}\p{N}\s]+)"), F.lit(1))
-    return let(runs, lambda r: F.concat(F.transform(r, lambda x: bucket(x)), F.transform(r, lambda x, i: bucket(x, F.coalesce(F.get(r, i + 1), F.lit(""))))))
-
-
-def log_ratios(docs: DataFrame, trusted: Column) -> list[float]:
-    """log(share in trusted documents / share in all documents) of each bucket, add-one smoothed."""
-    counted = docs.select(trusted.cast("int").alias("t"), buckets(F.col("text")).alias("buckets"))  # once a document, before the rows multiply
-    found = counted.select("t", F.explode("buckets").alias("bucket"))
-    rows = found.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("t").alias("t")).collect()  # a row for each bucket at most
-    everything, target = sum(r.n for r in rows), sum(r.t for r in rows)
-    ratios = [0.0] * BUCKETS
-    for r in rows if target else []:
-        ratios[r.bucket] = round(math.log((r.t + 1) / (target + BUCKETS)) - math.log((r.n + 1) / (everything + BUCKETS)), 4)
-    return ratios
+    return let(runs, lambda r: F.concat(F.transform(r, lambda x: F.xxhash64(x)), F.transform(r, lambda x, i: F.xxhash64(x, F.coalesce(F.get(r, i + 1), F.lit(""))))))
+
+
+def log_ratios(docs: DataFrame, trusted: Column, folder: str) -> DataFrame:
+    """``gram, n, ratio``: log(share in trusted documents / share in all documents) of each n-gram, add-one smoothed, times ``SCALE``."""
+    counted = docs.select(trusted.cast("int").alias("t"), ngrams(F.col("text")).alias("grams"))  # once a document, before the rows multiply
+    counts = counted.select("t", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.coalesce(F.sum("t"), F.lit(0)).alias("t"))
+    counts = write_stage(counts, f"{folder}/counts")
+    total = counts.agg(F.count("*").alias("kinds"), F.sum("n").alias("n"), F.sum("t").alias("t")).first()
+    if not total.t:
+        return counts.select("gram", "n", F.lit(0).cast("long").alias("ratio"))
+    share = lambda c, whole: F.log((F.col(c) + 1) / F.lit(float(whole + total.kinds)))
+    return counts.select("gram", "n", F.round((share("t", total.t) - share("n", total.n)) * SCALE).cast("long").alias("ratio"))
+
+
+def _place(gram: Column) -> Column:
+    return gram.bitwiseAND(F.lit(FREQUENT - 1)).cast("int")
+
+
+def with_mean_ratio(docs: DataFrame, trusted: Column) -> DataFrame:
+    """``docs`` with a column ``_mean``: the mean log ratio of each document's n-grams, 0 if it has none."""
+    folder = new_run_folder(docs.sparkSession, "quality")
+    ratios = log_ratios(docs, trusted, folder)
+    top = ratios.groupBy(_place(F.col("gram")).alias("at")).agg(F.max(F.struct("n", "gram", "ratio")).alias("top")).collect()  # a row for each place at most
+    grams, values = [0] * FREQUENT, [0] * FREQUENT
+    for r in top:
+        grams[r["at"]], values[r["at"]] = r.top.gram, r.top.ratio
+    grams, values = constant_array(grams, "bigint"), constant_array(values, "bigint")
+    known = lambda g: F.get(grams, _place(g)) == g
+
+    def parts(g):
+        total = F.aggregate(g, F.lit(0).cast("long"), lambda a, x: a + F.when(known(x), F.get(values, _place(x))).otherwise(0))
+        return F.struct(F.size(g).alias("size"), total.alias("total"), F.filter(g, lambda x: ~known(x)).alias("rest"))
+
+    key = F.xxhash64("doc_id", "text").alias("_key")
+    split = write_stage(docs.select(key, let(ngrams(F.col("text")), parts).alias("p")).select("_key", "p.*"), f"{folder}/rare")
+    rare = split.select("_key", F.explode("rest").alias("gram")).join(ratios.select("gram", "ratio"), "gram")
+    rare = rare.groupBy("_key").agg(F.sum("ratio").alias("rare"), F.count("*").alias("n_rare"))
+    # Repeated rows add up in both sum and count, so the mean of the rare ones is right for each.
+    own = split.dropDuplicates(["_key"]).select("_key", "size", "total", F.size("rest").alias("n_rest")).join(rare, "_key", "left")
+    mean = (F.col("total") + F.coalesce(F.col("rare") / F.col("n_rare") * F.col("n_rest"), F.lit(0.0))) / F.greatest("size", F.lit(1)) / SCALE
+    means = own.select("_key", mean.alias("_mean"))
+    return docs.withColumn("_key", key).join(means, "_key", "left").drop("_key")
 
 
 def with_quality(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
@@ -93,12 +126,12 @@ def with_quality(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
     empty text fails; if no document is trusted, the ratio is 0 and only the
     counts decide.  A column named ``quality`` is replaced.
     """
-    ratios = constant_array(log_ratios(docs, plain_prose(F.col("text")) if trusted is None else trusted), "double")
-    mean = let(buckets(F.col("text")), lambda b: F.aggregate(b, F.lit(0.0), lambda a, x: a + F.get(ratios, x)) / F.greatest(F.size(b), F.lit(1)))
+    counted_docs = docs.withColumn("_counts", fault_counts(F.col("text")))
+    scored = with_mean_ratio(counted_docs, plain_prose(F.col("text")) if trusted is None else trusted)
     counted = lambda c: F.struct(
         *(c[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         failed(c).alias("base_failed"),
-        F.when(~failed(c), mean).alias("log_ratio"),
+        F.when(~failed(c), F.col("_mean")).alias("log_ratio"),
     )
     verdict = lambda q: q.withField("kept", F.coalesce(q["log_ratio"] >= LEAST_RATIO, F.lit(False)))
-    return docs.withColumn("quality", let(let(fault_counts(F.col("text")), counted), verdict))
+    return scored.withColumn("quality", verdict(counted(F.col("_counts")))).select(*(c for c in docs.columns if c != "quality"), "quality")

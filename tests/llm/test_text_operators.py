@@ -60,6 +60,17 @@ def test_ratio_rejects_what_is_unlike_trusted_text(spark):
     assert quality_rules.with_quality(docs_of(spark, [])).count() == 0
 
 
+def test_every_ngram_has_its_own_ratio(spark, scratch_dir, monkeypatch):
+    texts = [" ".join(f"{'good' if i % 4 else 'junk'}{i}x{k} {'fine' if i % 4 else '##'}" for k in range(60)) for i in range(120)]
+    docs, trusted = docs_of(spark, texts), F.col("text").startswith("good")
+    grams = {g for t in texts for w in [t.split()] for g in [*w, *zip(w, [*w[1:], ""])]}
+    assert quality_rules.log_ratios(docs, trusted, scratch_dir).count() == len(grams) > 10_000
+    ratios = lambda: {r.doc_id: r.log_ratio for r in quality_rules.with_quality(docs.union(docs.limit(9)), trusted).select("doc_id", "quality.log_ratio").collect()}
+    whole = ratios()
+    monkeypatch.setattr(quality_rules, "FREQUENT", 1)
+    assert ratios() == pytest.approx(whole)
+
+
 def test_benchmark_items_are_found_also_with_other_values(spark):
     item = "A train leaves the old station at 12 km from home and Carla waits for 12 minutes before the second train comes"
     changed = item.replace("12", "37").replace("Carla", "Bruno")
