@@ -26,8 +26,6 @@ from gleaner.sources.storage import new_run_folder, write_stage
 KINDS = ("email", "ip", "card", "phone")
 #: Different seeds that a pattern needs, rounds of scoring, and least score of a pattern that reveals new identifiers.
 SEEDS, ROUNDS, CONFIDENT = 3, 3, 0.5
-#: Patterns that the tasks receive at most, the best ones.
-PATTERNS = 100_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -139,15 +137,13 @@ def _followers(bits: np.ndarray):
     return run
 
 
-def learn_patterns(docs: DataFrame) -> dict[int, str]:
-    """Contexts (hashes of two words) after which identifiers stand, with the kind of their seeds."""
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """``context, kind``: contexts (hashes of two words) after which identifiers stand, with the kind of their seeds."""
     folder = new_run_folder(docs.sparkSession, "personal-data")
     texts = docs.select(F.col("text").cast("string").alias("text"))
     seeds = write_stage(texts.mapInArrow(_seeds, "kind string, context long, value long").distinct(), f"{folder}/seeds")
     patterns = seeds.groupBy("context").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("kind")).where(f"seeds >= {SEEDS}")
     patterns = write_stage(patterns, f"{folder}/patterns")
-    if patterns.isEmpty():
-        return {}
     found = texts.mapInArrow(_followers(membership_filter(patterns.select("context"))), "context long, value long, n long")
     found = found.groupBy("context", "value").agg(F.sum("n").alias("n")).join(patterns.select("context"), "context", "left_semi")
     graph = write_stage(found, f"{folder}/graph")
@@ -158,26 +154,26 @@ def learn_patterns(docs: DataFrame) -> dict[int, str]:
         scored = write_stage(scored, f"{folder}/scores-{turn}")
         best = graph.where("value IS NOT NULL").join(scored, "context").select("value", "score")
         values = best.union(certain).groupBy("value").agg(F.max("score").alias("score"))
-    chosen = scored.where(F.col("score") >= CONFIDENT).join(patterns, "context").orderBy(F.desc("score"), "context").limit(PATTERNS)
-    return {r["context"]: r["kind"] for r in chosen.select("context", "kind").collect()}
+    return write_stage(scored.where(F.col("score") >= CONFIDENT).join(patterns, "context").select("context", "kind"), f"{folder}/chosen")
 
 
 _SPANS = "array<struct<kind:string,start:long,end:long>>"
+_CANDIDATES = "array<struct<context:long,start:long,end:long>>"
 
 
-def personal_data(docs: DataFrame, patterns: dict[int, str] | None = None) -> DataFrame:
+def personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``known`` (spans of a known form) and ``found`` (spans that
     patterns reveal), as kind, start and end in characters, end exclusive.
 
     Null and empty texts hold nothing.  Found spans never overlap known ones.
-    Without ``patterns`` they are learned from ``docs``.
+    Without ``patterns`` (``context, kind``) they are learned from ``docs``.
     """
     patterns = learn_patterns(docs) if patterns is None else patterns
-    contexts = np.array(sorted(patterns), np.int64)
+    bits = membership_filter(patterns.select("context"))
 
-    def revealed(texts: pa.Array, known: list) -> dict[int, list]:
+    def candidates(texts: pa.Array, known: list) -> dict[int, list]:
         context, found = _Contexts(texts), {}
-        for at in np.flatnonzero(np.isin(context.before, contexts)).tolist():
+        for at in np.flatnonzero(may_have(bits, context.before) & (context.before != 0)).tolist():
             word = context.word(at)
             own = word.strip(_TRIM)
             if identifier_like(own):
@@ -185,18 +181,27 @@ def personal_data(docs: DataFrame, patterns: dict[int, str] | None = None) -> Da
                 before = context.data[context.offsets[row] : context.starts[at]].tobytes().decode()
                 start = len(before) + len(word) - len(word.lstrip(_TRIM))
                 if all(b <= start or a >= start + len(own) for a, b, _ in known[row]):
-                    found.setdefault(row, []).append((start, start + len(own), patterns[int(context.before[at])]))
+                    found.setdefault(row, []).append((start, start + len(own), int(context.before[at])))
         return found
 
     def run(batches):
-        spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        shaped = lambda rows: pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in r] for r in rows], spans)
+        listed = lambda rows, name, kind: pa.array(
+            [[{name: k, "start": a, "end": b} for a, b, k in r] for r in rows], pa.list_(pa.struct([(name, kind), ("start", pa.int64()), ("end", pa.int64())]))
+        )
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS):
                 some = batch.slice(at, _TEXTS)
                 known = [known_forms(t or "") for t in some.column("text").to_pylist()]
-                found = revealed(some.column("text"), known) if len(contexts) else {}
-                yield pa.record_batch({"doc_id": some.column("doc_id"), "known": shaped(known), "found": shaped([found.get(i, []) for i in range(len(known))])})
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, f"doc_id long, known {_SPANS}, found {_SPANS}")
+                found = candidates(some.column("text"), known)
+                found = [found.get(i, []) for i in range(len(known))]
+                yield pa.record_batch(
+                    {"doc_id": some.column("doc_id"), "key": some.column("key"), "known": listed(known, "kind", pa.string()), "candidates": listed(found, "context", pa.int64())}
+                )
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("string").alias("text"))
+    read = texts.mapInArrow(run, f"doc_id long, key long, known {_SPANS}, candidates {_CANDIDATES}")
+    read = write_stage(read, f"{new_run_folder(docs.sparkSession, 'personal-data')}/spans")
+    found = read.select("key", F.inline("candidates")).join(patterns, "context")
+    found = found.groupBy("key").agg(F.collect_set(F.struct("start", "end", "kind")).alias("found"))
+    in_order = F.transform(F.array_sort("found"), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return read.join(found, "key", "left").select("doc_id", "known", F.coalesce(in_order, F.array().cast(_SPANS)).alias("found"))

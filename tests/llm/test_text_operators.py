@@ -240,6 +240,15 @@ def test_patterns_reveal_unknown_identifiers(spark):
     assert not any(rows[i].found or rows[i].known for i in range(15, 19))
 
 
+def test_patterns_may_be_any_number_and_stay_a_table(spark):
+    # All people and numbers are made up for this test.
+    texts = [f"w{i // 4} contact {f'ann{i}@mail.example' if i % 4 else f'id-{77000 + i}'}" for i in range(40)]
+    patterns = personal_data.learn_patterns(docs_of(spark, texts))
+    assert patterns.count() == 10 and patterns.columns == ["context", "kind"]
+    rows = personal_data.personal_data(docs_of(spark, texts), patterns).collect()
+    assert {r.doc_id for r in rows if r.found} == set(range(1, 41, 4))
+
+
 def test_token_counts_equal_the_unigram_tokenizer(spark, tokenizer_dir):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
