@@ -5,7 +5,9 @@ form.  They seed a search for lexical patterns: two words after which such
 data stands.  Spark builds the graph of patterns and the identifiers that
 follow them in the whole corpus, and scores both in turn: a pattern by the
 share of its followers that are identifiers of good score, an identifier by
-its best pattern.  Patterns of high score then reveal identifiers of unknown form.
+its best pattern.  Patterns of high score then reveal identifiers of unknown
+form.  These are further seeds, whose other contexts may become patterns, until
+no new one is found.
 """
 
 from __future__ import annotations
@@ -96,6 +98,15 @@ class _Contexts:
             at = self.first[:-1] + k
             self.before[at[at < self.first[1:]]] = 0
 
+    def may_identify(self) -> list[int]:
+        """Words with a context that hold an at sign or four digits."""
+        if not len(self.starts):
+            return []
+        data = np.asarray(self.data)
+        marks = np.concatenate([[0], np.cumsum(((data >= 0x30) & (data <= 0x39)) + 4 * (data == 0x40))])
+        ends = np.append(self.starts[1:], len(data))
+        return np.flatnonzero((marks[ends] - marks[self.starts] >= 4) & (self.before != 0)).tolist()
+
     def word(self, at: int) -> str:
         start = int(self.starts[at])
         end = int(self.starts[at + 1]) if at + 1 < len(self.starts) else len(self.data)
@@ -104,8 +115,15 @@ class _Contexts:
 
 
 def _seeds(batches):
+    """Data of a known form, and words like identifiers as kind null, with their contexts."""
     for batch in batches:
         rows = []
+        for start in range(0, batch.num_rows, _TEXTS):
+            context = _Contexts(batch.column("text").slice(start, _TEXTS))
+            for at in context.may_identify():
+                word = context.word(at)
+                if identifier_like(word):
+                    rows.append((None, int(context.before[at]), _value(word)))
         for text in batch.column("text").to_pylist():
             spans = known_forms(text or "")
             if not spans:
@@ -141,20 +159,32 @@ def learn_patterns(docs: DataFrame) -> DataFrame:
     """``context, kind``: contexts (hashes of two words) after which identifiers stand, with the kind of their seeds."""
     folder = new_run_folder(docs.sparkSession, "personal-data")
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    seeds = write_stage(texts.mapInArrow(_seeds, "kind string, context long, value long").distinct(), f"{folder}/seeds")
-    patterns = seeds.groupBy("context").agg(F.count_distinct("value").alias("seeds"), F.mode("kind", True).alias("kind")).where(f"seeds >= {SEEDS}")
-    patterns = write_stage(patterns, f"{folder}/patterns")
-    found = texts.mapInArrow(_followers(membership_filter(patterns.select("context"))), "context long, value long, n long")
-    found = found.groupBy("context", "value").agg(F.sum("n").alias("n")).join(patterns.select("context"), "context", "left_semi")
-    graph = write_stage(found, f"{folder}/graph")
-    certain = seeds.select("value").distinct().withColumn("score", F.lit(1.0))
-    values = certain
-    for turn in range(ROUNDS):
-        scored = graph.join(values, "value", "left").groupBy("context").agg((F.sum(F.col("n") * F.coalesce("score", F.lit(0.0))) / F.sum("n")).alias("score"))
-        scored = write_stage(scored, f"{folder}/scores-{turn}")
-        best = graph.where("value IS NOT NULL").join(scored, "context").select("value", "score")
-        values = best.union(certain).groupBy("value").agg(F.max("score").alias("score"))
-    return write_stage(scored.where(F.col("score") >= CONFIDENT).join(patterns, "context").select("context", "kind"), f"{folder}/chosen")
+    seen = write_stage(texts.mapInArrow(_seeds, "kind string, context long, value long").distinct(), f"{folder}/seen")
+    possible = seen.groupBy("context").agg(F.count_distinct("value").alias("values")).where(f"values >= {SEEDS}").select("context")
+    possible = write_stage(possible, f"{folder}/possible")
+    found = texts.mapInArrow(_followers(membership_filter(possible)), "context long, value long, n long")
+    graph = write_stage(found.groupBy("context", "value").agg(F.sum("n").alias("n")).join(possible, "context", "left_semi"), f"{folder}/graph")
+    places = write_stage(seen.select("context", "value").distinct().join(possible, "context", "left_semi"), f"{folder}/places")
+    certain = seen.where("kind IS NOT NULL").groupBy("value").agg(F.mode("kind", True).alias("kind")).withColumn("score", F.lit(1.0))
+    seeds, before, step = write_stage(certain, f"{folder}/seeds"), 0, 0
+    while True:
+        patterns = places.join(seeds, "value").groupBy("context").agg(F.count("*").alias("seeds"), F.mode("kind", True).alias("kind")).where(f"seeds >= {SEEDS}")
+        patterns = write_stage(patterns.select("context", "kind"), f"{folder}/patterns-{step}")
+        own = graph.join(patterns, "context")
+        values = seeds.select("value", "score")
+        for turn in range(ROUNDS):
+            scored = own.join(values, "value", "left").groupBy("context").agg((F.sum(F.col("n") * F.coalesce("score", F.lit(0.0))) / F.sum("n")).alias("score"))
+            scored = write_stage(scored, f"{folder}/scores-{step}-{turn}")
+            best = own.where("value IS NOT NULL").join(scored, "context").select("value", "score")
+            values = best.union(seeds.select("value", "score")).groupBy("value").agg(F.max("score").alias("score"))
+        chosen = write_stage(scored.where(F.col("score") >= CONFIDENT).join(patterns, "context").select("context", "kind", "score"), f"{folder}/chosen-{step}")
+        size = chosen.count()
+        if size <= before:
+            return chosen.select("context", "kind")
+        before, step = size, step + 1
+        revealed = graph.where("value IS NOT NULL").join(chosen, "context").select("value", "kind", "score")
+        seeds = revealed.union(seeds).groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).select("value", "best.kind", "best.score")
+        seeds = write_stage(seeds, f"{folder}/seeds-{step}")
 
 
 _SPANS = "array<struct<kind:string,start:long,end:long>>"

@@ -249,6 +249,14 @@ def test_patterns_may_be_any_number_and_stay_a_table(spark):
     assert {r.doc_id for r in rows if r.found} == set(range(1, 41, 4))
 
 
+def test_revealed_identifiers_lead_to_new_patterns(spark):
+    # All people and numbers are made up for this test.
+    texts = [f"so my contact address ann{i}@mail.example" for i in range(12)] + [f"so my contact address id-{77000 + i}" for i in range(4)]
+    texts += [f"the customer number id-{77000 + i}" for i in range(5)] + ["the customer number total"]
+    rows = {r.doc_id: r for r in personal_data.personal_data(docs_of(spark, texts)).collect()}
+    assert all(len(rows[i].found) == 1 for i in range(13, 22)) and not rows[22].found
+
+
 def test_token_counts_equal_the_unigram_tokenizer(spark, tokenizer_dir):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
