@@ -10,6 +10,7 @@ part gives its label, even if words were changed, added or left out.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -44,6 +45,28 @@ NOTICES = {
     "mpl-2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
     "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
     "cc-by-nc": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "gpl-2": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+        "This work is licensed under the GNU General Public License, version 2",
+    ),
+    "lgpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    ),
+    "agpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    ),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",),
+    "cc0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",),
+    "cc-by-sa": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "cc-by-nd": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",),
+    "cc-by-nc-sa": ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
+    "cc-by-nc-nd": ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",),
+}
+#: Words that tell a licence from its relatives; a notice without them does not get its label.
+MARKS = {
+    "gpl-2": {b"2"}, "gpl-3": {b"3"}, "lgpl": {b"lesser"}, "agpl": {b"affero"}, "cc-by-nc": {b"noncommercial"}, "cc-by-sa": {b"sharealike"},
+    "cc-by-nd": {b"noderivatives"}, "cc-by-nc-sa": {b"noncommercial", b"sharealike"}, "cc-by-nc-nd": {b"noncommercial", b"noderivatives"},
 }
 #: Fewest words of a run that counts towards a template, most words between two runs, and least covered part.
 RUN, GAP, COVERED = 3, 12, 0.7
@@ -167,20 +190,31 @@ class LicenseAutomaton:
                 if size >= RUN and (k + 1 == len(steps) or steps[k + 1][1] != size + 1):
                     for template, end in self.ends[state]:
                         runs[template].append((a + k - size + 1, a + k + 1, end - size + 1, end + 1))
-        spans = [s for template, found in runs.items() if (s := self._chain(template, found))]
-        covered = [s for s in spans if s["share"] >= COVERED]
+        spans = [s for template, found in runs.items() for s in self._chains(template, found)]
+        covered = self._best(ids, [s for s in spans if s["share"] >= COVERED])
         return {
             "n_words": len(ids),
             "places": sorted(places),
-            "spans": sorted(covered, key=lambda s: (s["first"], s["last"], s["label"])),
+            "spans": sorted(({k: v for k, v in s.items() if k != "words"} for s in covered), key=lambda s: (s["first"], s["last"], s["label"])),
             "score": 1.0 if places else max((s["share"] for s in spans), default=0.0),
         }
 
-    def _chain(self, template: int, found: list[tuple[int, int, int, int]]) -> dict:
-        """The best covered span of a template: runs in order in both text and template."""
+    def _best(self, ids: np.ndarray, spans: list[dict]) -> list[dict]:
+        """Of spans that overlap, the best covered one that holds its licence's own words."""
+        taken: list[dict] = []
+        ends: list[tuple[int, int]] = []
+        for s in sorted(spans, key=lambda s: (-s["share"], -s["words"], s["first"], s["label"])):
+            at = bisect_left(ends, (s["first"], 0))
+            free = (at == 0 or ends[at - 1][1] < s["first"]) and (at == len(ends) or ends[at][0] > s["last"])
+            if free and all(self.words.get(w) in ids[s["first"] : s["last"] + 1] for w in MARKS.get(s["label"], ())):
+                ends.insert(at, (s["first"], s["last"]))
+                taken.append(s)
+        return taken
+
+    def _chains(self, template: int, found: list[tuple[int, int, int, int]]) -> list[dict]:
+        """The covered spans of a template, apart from each other: runs in order in both text and template."""
         label, length = self.templates[template]
         best: list[tuple[int, int]] = []  # words covered by the chain that ends in each run, and where it starts
-        top = (0, 0, 0)
         found.sort()
         for i, (a, b, c, d) in enumerate(found):
             chain = (b - a, a)
@@ -192,8 +226,14 @@ class LicenseAutomaton:
                     new = min(b - max(a, f), d - max(c, h))
                     chain = max(chain, (best[j][0] + new, best[j][1]))
             best.append(chain)
-            top = max(top, (chain[0], -chain[1], b - 1))
-        return {"label": label, "first": -top[1], "last": top[2], "share": min(1.0, top[0] / length)}
+        spans: list[dict] = []
+        ends: list[tuple[int, int]] = []
+        for words, first, last in sorted(((n, a, found[i][1] - 1) for i, (n, a) in enumerate(best)), key=lambda c: (-c[0], c[1], c[2])):
+            at = bisect_left(ends, (first, 0))
+            if (at == 0 or ends[at - 1][1] < first) and (at == len(ends) or ends[at][0] > last):
+                ends.insert(at, (first, last))
+                spans.append({"label": label, "first": first, "last": last, "share": min(1.0, words / length), "words": words})
+        return spans
 
 
 _SCHEMA = "doc_id long, n_words long, places array<struct<first:long,label:string>>, spans array<struct<first:long,last:long,label:string,share:double>>, score double"

@@ -207,6 +207,16 @@ def test_licences(spark):
         assert found == [(i, {"aba": "x", "bab": "y"}[w]) for i in range(28) if (w := "".join(words[i : i + 3])) in ("aba", "bab")]
 
 
+def test_related_licences_keep_their_own_labels():
+    automaton = licenses.LicenseAutomaton()
+    for label, notices in licenses.NOTICES.items():
+        for notice in notices:
+            assert [s["label"] for s in automaton.scan(f"zz {notice} zz")["spans"]] == [label], notice
+    text = " zz ".join([licenses.NOTICES["isc"][0], licenses.NOTICES["gpl-2"][0]] * 3)
+    assert [s["label"] for s in automaton.scan(text)["spans"]] == ["isc", "gpl-2"] * 3
+    assert not automaton.scan(licenses.NOTICES["gpl-3"][0].replace("version 3", "version 9"))["spans"]
+
+
 def plain_spans(text):
     """The same forms as single patterns, tried from left to right."""
     found = [(*m.span(), 0) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
