@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import decontaminate, jaccard_join, language, licenses, mixing, personal_data, quality_classifier, quality_rules, token_counts, token_store
+from gleaner.llm import chat, decontaminate, jaccard_join, language, licenses, mixing, personal_data, quality_classifier, quality_rules, resampling, token_counts, token_store
 from gleaner.sources.storage import new_run_folder
 
 
@@ -107,3 +107,31 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a public vocabulary."""
     pieces = token_counts.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.token_counts(_table(spark, folder, "documents"), pieces)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """What a reader of the formatted conversations gets back: turns, learned text and length of each."""
+    found = chat.formatted_chats(turns).withColumn("whole", chat.formatted_text(F.col("segments")))
+    learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat.CHAT.unescape(s["text"]))
+    read = found.select(
+        "conv_id",
+        chat.read_turns(F.col("whole")).alias("turns"),
+        F.array_join(learned, "").alias("learned"),
+        F.length("whole").cast("long").alias("formatted_chars"),
+        "first_fault",
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "first_fault",
+    )
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents that look most like the benchmark, drawn by importance, and the weight of all others."""
+    return resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
