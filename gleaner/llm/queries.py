@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleaner.llm import chat, decontaminate, jaccard_join, language, licenses, mixing, personal_data, quality_classifier, quality_rules, resampling, token_counts, token_store
+from gleaner.llm import chat, decontaminate, jaccard_join, language, licenses, mixing, periodic, personal_data, quality_classifier, quality_rules, resampling, token_counts, token_store
 from gleaner.sources.storage import new_run_folder
 
 
@@ -135,3 +135,22 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def target_resample(spark: SparkSession, folder: str) -> DataFrame:
     """The twentieth of the documents that look most like the benchmark, drawn by importance, and the weight of all others."""
     return resampling.resampled(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most repeats, and digests of all runs and of the text without them."""
+    found = periodic.periodic_runs(docs)
+    first = F.get("runs", 0)
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    found = found.withColumn("top", F.aggregate("runs", first, lambda top, r: F.when(more(r, top), r).otherwise(top)))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("(1000 * top.length) div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
