@@ -276,7 +276,7 @@ def record_responses(spark: SparkSession, root: str):
     inputs = load_inputs(spark, root)
     location = new_run_folder(spark, "record_responses")
     run_harvest(spark, inputs, os.path.join(location, "run"))
-    folders = record(spark, os.path.join(location, "run"), os.path.join(location, "recorded"))
+    folders = record(spark, os.path.join(location, "run"), os.path.join(location, "recorded"), inputs.transport())
     read = spark.read.parquet
     parts = [
         read(folders["page_responses"]).select(

@@ -122,6 +122,8 @@ class LiveTransport:
     """
 
     live = True
+    #: How many times the pages of one round a search may be asked for in the next, whatever total the service claims.
+    page_growth = 16
 
     def __init__(
         self,

@@ -32,8 +32,12 @@ def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return [f"{folder}/{name}" for name in fs.list_names(spark, folder) if name.startswith(prefix)]
 
 
-def recorded_responses(spark: SparkSession, run_location: str) -> dict[str, DataFrame]:
-    """The answers of the harvest run at ``run_location``, per response table."""
+def recorded_responses(spark: SparkSession, run_location: str, transport=None) -> dict[str, DataFrame]:
+    """The answers of the harvest run at ``run_location``, per response table.
+
+    ``transport`` is the one the run asked; a run over recorded responses left
+    their bytes there.
+    """
     out = {}
     pages = _stage_tables(spark, _numbered(spark, f"{run_location}/page_rounds", "round_"))
     if pages is not None:
@@ -43,17 +47,17 @@ def recorded_responses(spark: SparkSession, run_location: str) -> dict[str, Data
         out["metadata_responses"] = conform(meta.filter(F.col("fetched_at").isNotNull()), "metadata_responses")
     files = _stage_tables(spark, _numbered(spark, f"{run_location}/downloads", "chunk_"))
     if files is not None:
-        if "stored_at" in files.columns:
-            files = with_contents(files)
-        out["file_responses"] = conform(files.filter(F.col("fetched_at").isNotNull()), "file_responses")
+        files = files.filter(F.col("fetched_at").isNotNull())
+        files = with_contents(files) if "stored_at" in files.columns else transport.contents(files)
+        out["file_responses"] = conform(files, "file_responses")
     return out
 
 
-def record_responses(spark: SparkSession, run_location: str, out_root: str) -> dict[str, str]:
+def record_responses(spark: SparkSession, run_location: str, out_root: str, transport=None) -> dict[str, str]:
     """Append the run's answers to ``out_root/{table}.parquet`` folders;
     returns the folder of each table."""
     folders = {}
-    for name, df in recorded_responses(spark, run_location).items():
+    for name, df in recorded_responses(spark, run_location, transport).items():
         folder = os.path.join(out_root, f"{name}.parquet")
         df.write.mode("append").parquet(folder)
         folders[name] = folder

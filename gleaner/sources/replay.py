@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleaner.sources.bodies import store_contents
+from gleaner.sources.storage import checkpoint_root
 
 PAGE_KEYS = ["query_id", "page_start"]
 METADATA_KEYS = ["base_url", "dataset_persistent_id"]
@@ -58,12 +59,17 @@ def latest_metadata_responses(metadata_responses: DataFrame) -> DataFrame:
     )
 
 
+def usable_answer(responded: Column | None = None) -> Column:
+    """Whether a download gave a file: a response other than HTTP 400-599."""
+    return (F.col("responded") if responded is None else responded) & ~F.col("http_status").between(400, 599)
+
+
 def latest_file_responses(file_responses: DataFrame, with_hash: bool = False) -> DataFrame:
     """Per download_url: http_status, error and content size of the latest attempt.
 
     The bytes themselves never enter the shuffle: their length (and, with
-    ``with_hash``, their SHA-256) is computed in the scan.  ``n_bytes`` is NULL
-    when the chosen row has no content.
+    ``with_hash``, the SHA-256 of usable answers) is computed in the scan.
+    ``n_bytes`` is NULL when the chosen row has no content.
     """
     values = {
         "http_status": F.col("http_status"),
@@ -71,7 +77,7 @@ def latest_file_responses(file_responses: DataFrame, with_hash: bool = False) ->
         "n_bytes": F.length("content").cast("bigint"),
     }
     if with_hash:
-        values["sha256"] = F.sha2(F.col("content"), 256)
+        values["sha256"] = F.when(usable_answer(F.col("http_status").isNotNull()), F.sha2(F.col("content"), 256))
     return latest_attempts(file_responses, FILE_KEYS, values)
 
 
@@ -90,12 +96,15 @@ class ReplayTransport:
     """
 
     live = False
+    #: How many times the pages of one round a search may be asked for in the next; looking up what is not there costs little.
+    page_growth = 1024
 
     def __init__(self, page_responses: DataFrame, metadata_responses: DataFrame, file_responses: DataFrame):
         self.page_responses = page_responses
         self.metadata_responses = metadata_responses
         self.file_responses = file_responses
         self._latest_pages = None
+        self._latest_files = None
 
     def latest_pages(self) -> DataFrame:
         """The answer to every recorded page request, computed once.
@@ -105,8 +114,6 @@ class ReplayTransport:
         its requests.
         """
         if self._latest_pages is None:
-            from gleaner.sources.storage import checkpoint_root
-
             checkpoint_root(self.page_responses.sparkSession)
             latest = latest_page_responses(self.page_responses).drop("attempts")
             n = write_partitions(self.page_responses.sparkSession)
@@ -122,17 +129,26 @@ class ReplayTransport:
         latest = latest_metadata_responses(self.metadata_responses).drop("attempts")
         return _answer(requests, latest, METADATA_KEYS)
 
-    def files(self, requests: DataFrame, with_content: bool = True) -> DataFrame:
+    def files(self, requests: DataFrame) -> DataFrame:
         """``requests`` has download_url; adds the chosen attempt's status,
-        error, fetched_at and, with ``with_content``, its bytes."""
-        latest = latest_attempts(
-            self.file_responses, FILE_KEYS, {"http_status": F.col("http_status"), "error": F.col("error")}
-        )
-        answered = _answer(requests, latest.drop("attempts"), FILE_KEYS)
-        if not with_content:
-            return answered
-        # The choice above reads no bytes.  Only the chosen attempts' bytes are
-        # moved, once; copies of an attempt are identical, so any one will do.
+        error, fetched_at, ``n_bytes`` and, for a usable answer, ``sha256``.
+
+        Length and hash are computed in the scan, once for all requests, so no
+        bytes are moved or stored here; ``contents`` adds those that are kept.
+        """
+        if self._latest_files is None:
+            checkpoint_root(self.file_responses.sparkSession)
+            latest = latest_file_responses(self.file_responses, with_hash=True).drop("attempts")
+            self._latest_files = latest.checkpoint(eager=True)
+        return _answer(requests, self._latest_files, FILE_KEYS)
+
+    def contents(self, answered: DataFrame) -> DataFrame:
+        """``answered`` (download_url and fetched_at of chosen attempts, among
+        other columns) with the recorded bytes as ``content``.
+
+        Only bytes that are asked for leave the scan, and they move once.
+        Copies of an attempt are identical, so any one will do.
+        """
         attempt = [F.col("download_url").alias("_b_url"), F.col("fetched_at").alias("_b_at")]
         bodies = (
             self.file_responses.select(*attempt, "content")
@@ -141,15 +157,14 @@ class ReplayTransport:
             .agg(F.any_value("content").alias("content"))
         )
         same = (F.col("download_url") == F.col("_b_url")) & (F.col("fetched_at") == F.col("_b_at"))
-        return answered.join(bodies, same, "left").drop("_b_url", "_b_at")
+        return answered.join(bodies, same).drop("_b_url", "_b_at")
 
     def stage(self, requests: DataFrame, folder: str) -> DataFrame:
         """The recorded bodies of the usable answers to ``requests``, stored
         under ``folder``; see ``LiveTransport.stage``."""
-        answered = self.files(requests)
-        usable = F.col("responded") & ~F.col("http_status").between(400, 599)
+        answered = self.files(requests).filter(usable_answer()).drop("n_bytes", "sha256")
         n = write_partitions(requests.sparkSession)
-        return store_contents(answered.filter(usable).repartition(n, F.xxhash64("download_url")), folder)
+        return store_contents(self.contents(answered).repartition(n, F.xxhash64("download_url")), folder)
 
 
 def _answer(requests: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -193,8 +193,9 @@ def write_files(
     """Write each row's bytes to its ``dest_path`` under ``root``; one manifest row per file.
 
     ``files`` has one row per distinct ``dest_path`` with its bytes as
-    ``content``, or with ``n_bytes``, ``sha256`` and ``stored_at``, the file that
-    holds them, which is copied in pieces whatever its size.  A NULL ``content``
+    ``content`` (and, if known, their ``n_bytes`` and ``sha256``), or with
+    ``n_bytes``, ``sha256`` and ``stored_at``, the file that holds them, which is
+    copied in pieces whatever its size.  A NULL ``content``
     or ``stored_at`` writes an empty file.  Rows are hash-partitioned by path
     into ``partitions`` writers (the default parallelism by default), so
     writes proceed in parallel and a retried task rewrites the same paths.
@@ -208,10 +209,13 @@ def write_files(
     n = partitions or files.sparkSession.sparkContext.defaultParallelism
     root = fs.qualified(files.sparkSession, root)
     placed = "stored_at" in files.columns
-    value_columns = ["stored_at", "n_bytes", "sha256"] if placed else ["content"]
+    known = [c for c in ("n_bytes", "sha256") if c in files.columns]
+    value_columns = ["stored_at" if placed else "content", *(known if len(known) == 2 else [])]
 
-    def body_of(value, *known):
-        return Body.at(value, *known) if placed and value is not None else Body.of(None if placed else value)
+    def body_of(value, *digest):
+        if value is None or not digest:
+            return Body.of(value)
+        return Body.at(value, *digest) if placed else Body(*digest, lambda: [value])
 
     def write_batches(batches):
         filesystem, base = open_root(root)
