@@ -27,7 +27,7 @@ from gleaner.functions.states import (
     page_total_value,
 )
 from gleaner.operators.searches import valid_searches
-from gleaner.sources.replay import PAGE_KEYS, ReplayTransport, latest_page_responses
+from gleaner.sources.replay import PAGE_KEYS, latest_page_responses
 from gleaner.sources.storage import checkpoint_root
 
 SEARCH_COLUMNS = ["query_id", "base_url", "q", "type", "out_dir", "per_page"]
@@ -182,13 +182,6 @@ def plan_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
     return _spread_offsets(planned, n_pages).select("query_id", "page_start", "per_page")
 
 
-def fetch_planned_pages(searches: DataFrame, planned: DataFrame, transport) -> DataFrame:
-    """Answer planned page requests with ``transport`` and decode them."""
-    valid = _searches_for_paging(searches)
-    requests = planned.select("query_id", "page_start").join(valid, "query_id")
-    return decode_pages(transport.pages(requests))
-
-
 def cut_fetched_pages(fetched: DataFrame) -> DataFrame:
     """Apply the paging loop's exits to pages fetched in parallel.
 
@@ -210,12 +203,23 @@ def cut_fetched_pages(fetched: DataFrame) -> DataFrame:
     ).drop("_d")
 
 
+def _cut_recorded_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
+    """The planned pages up to each search's first that is not ``more``, with ``hits_used`` and ``ending``.
+
+    A planned page without a recorded answer ends its search, so the recorded
+    pages and the one after them are all that can be kept: no offsets are
+    listed, whatever total a service claims.
+    """
+    pages = requested_pages(searches, page_responses)
+    first = pages.filter(F.col("page_start") == 0).select("query_id", F.col("total_num").alias("_planned_below"))
+    # A search goes past its first page only if that page is ``more``, and then it has a total.
+    planned = (F.col("page_start") == 0) | (F.col("page_start") < F.col("_planned_below"))
+    return cut_fetched_pages(pages.join(first, "query_id").filter(planned).drop("_planned_below"))
+
+
 def cut_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
     """Planned pages fetched from recorded responses, cut at the loop's exits."""
-    planned = plan_pages(searches, page_responses)
-    transport = ReplayTransport(page_responses, None, None)
-    fetched = fetch_planned_pages(searches, planned, transport)
-    return cut_fetched_pages(fetched).select("query_id", "page_start", "page_state", "hits_used", "ending")
+    return _cut_recorded_pages(searches, page_responses).select("query_id", "page_start", "page_state", "hits_used", "ending")
 
 
 def next_offsets(searches: DataFrame, cut: DataFrame, most: int | None = None) -> DataFrame:
@@ -243,10 +247,7 @@ def next_offsets(searches: DataFrame, cut: DataFrame, most: int | None = None) -
 
 def next_round_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:
     """The second paging round planned from the newest totals (recorded responses)."""
-    planned = plan_pages(searches, page_responses)
-    transport = ReplayTransport(page_responses, None, None)
-    fetched = fetch_planned_pages(searches, planned, transport)
-    return next_offsets(searches, cut_fetched_pages(fetched)).select("query_id", "page_start")
+    return next_offsets(searches, _cut_recorded_pages(searches, page_responses)).select("query_id", "page_start")
 
 
 def replay_pages(searches: DataFrame, page_responses: DataFrame) -> DataFrame:

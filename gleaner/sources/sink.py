@@ -138,9 +138,9 @@ def store_remote(filesystem, key: str, content: Body | bytes | None) -> tuple[in
     """Put one file on an Arrow file system; returns (n_bytes, sha256, action).
 
     A file that already holds exactly these bytes is left alone.  Where files
-    are written piece by piece (HDFS), a new file gets its name once it is
-    whole.  HDFS cannot rename over an existing file, so a file whose bytes
-    changed is rewritten in place there.
+    are written piece by piece (HDFS), the file gets its name once it is whole,
+    and Arrow's move replaces one that has the name: a reader finds the old
+    bytes, the new ones or, for a moment on HDFS, no file, but never a part.
     """
     from pyarrow import fs as pafs
 
@@ -151,17 +151,18 @@ def store_remote(filesystem, key: str, content: Body | bytes | None) -> tuple[in
             return body.n_bytes, body.sha256, "unchanged"
     folder = posixpath.dirname(key)
     filesystem.create_dir(folder, recursive=True)
-    renames = filesystem.type_name in ("hdfs", "local") and info.type == pafs.FileType.NotFound
+    renames = filesystem.type_name in ("hdfs", "local")
     written = f"{folder}/.{uuid.uuid4().hex}.part" if renames else key
-    with filesystem.open_output_stream(written) as stream:
-        for piece in body.pieces():
-            stream.write(piece)
-    if renames:
-        try:
+    try:
+        with filesystem.open_output_stream(written) as stream:
+            for piece in body.pieces():
+                stream.write(piece)
+        if renames:
             filesystem.move(written, key)
-        except BaseException:
+    except BaseException:
+        if renames and filesystem.get_file_info(written).type == pafs.FileType.File:
             filesystem.delete_file(written)
-            raise
+        raise
     return body.n_bytes, body.sha256, "written"
 
 

@@ -1,11 +1,15 @@
 """Parallel page planning, replay and cutting agree with plain-Python
 versions built on the sequential model's page rules."""
 
+import json
 import os
+from datetime import datetime
 
 import pytest
 
+from gleaner.operators.pages import cut_pages, next_round_pages
 from gleaner.queries import paging
+from gleaner.sources.tables import SCHEMAS
 from tests import model
 
 ENDINGS = {"last": "normal", "empty": "normal", "api_error": "early", "request_failed": "fatal",
@@ -57,3 +61,13 @@ def test_plan_replay_and_cut(spark, root):
             if deciding is None or o <= deciding[0]:
                 want_cut.append((q, o, st, st in ("more", "last", "bad_total"), ending))
     assert sorted(tuple(r) for r in paging.cut_pages(spark, folder).collect()) == sorted(want_cut)
+
+
+def test_a_false_total_leaves_other_searches_complete(spark):
+    """One search claims 10^15 hits but has one page; the other's newest total grew past its plan."""
+    page = lambda query, start, total: (query, start, datetime(2026, 1, 1), 200, json.dumps({"status": "OK", "data": {"total_count": total, "items": [{}, {}]}}), None)
+    searches = spark.createDataFrame([(q, "http://r", "*", "file", 2, q) for q in "ab"], SCHEMAS["searches"])
+    pages = spark.createDataFrame([page("a", 0, 10**15), page("b", 0, 4), page("b", 2, 9), page("b", 4, 9)], SCHEMAS["page_responses"])
+    cut = [("a", 0, "more", "fatal"), ("a", 2, "request_failed", "fatal"), ("b", 0, "more", "unfinished"), ("b", 2, "more", "unfinished")]
+    assert sorted(tuple(r) for r in cut_pages(searches, pages).drop("hits_used").collect()) == cut
+    assert sorted(tuple(r) for r in next_round_pages(searches, pages).collect()) == [("b", 4), ("b", 6), ("b", 8)]

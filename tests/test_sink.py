@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyarrow import fs as pafs
 
 from gleaner.sources import bodies
-from gleaner.sources.sink import read_back, store_file, store_remote, write_files
+from gleaner.sources.sink import Body, read_back, store_file, store_remote, write_files
 
 LONG = "a" * 300 + ".qdpx"
 
@@ -91,3 +91,22 @@ def test_arrow_file_system_write_is_idempotent(tmp_path):
     assert os.listdir(tmp_path / "store" / "d") == ["f.qdpx"]
     with pytest.raises(OSError):
         store_remote(filesystem, str(tmp_path / "store" / LONG), b"x")
+
+
+def test_a_file_is_replaced_whole_or_not_at_all(tmp_path):
+    filesystem, key = pafs.LocalFileSystem(), str(tmp_path / "f")
+    store_remote(filesystem, key, b"old")
+
+    def pieces(broken):
+        yield b"ne"
+        assert (tmp_path / "f").read_bytes() == b"old"
+        if broken:
+            raise OSError("broke off")
+        yield b"w"
+
+    body = lambda broken: Body(3, hashlib.sha256(b"new").hexdigest(), lambda: pieces(broken))
+    with pytest.raises(OSError):
+        store_remote(filesystem, key, body(True))
+    assert (tmp_path / "f").read_bytes() == b"old" and os.listdir(tmp_path) == ["f"]
+    assert store_remote(filesystem, key, body(False))[2] == "written"
+    assert (tmp_path / "f").read_bytes() == b"new" and os.listdir(tmp_path) == ["f"]
