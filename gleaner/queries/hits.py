@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.operators import coverage
 from gleaner.operators import items as item_ops
 from gleaner.operators import reports
 from gleaner.operators.ledger import fetch_requests
 from gleaner.operators.metadata import dataset_requests as distinct_dataset_requests
+from gleaner.operators.searches import valid_searches
 from gleaner.plans.frames import checked_hits, hits_of
 from gleaner.queries.shape import shaped
 from gleaner.sources.replay import latest_file_responses
@@ -143,3 +145,10 @@ def approx_distinct_datasets(spark: SparkSession, root: str):
         reports.approx_distinct_datasets(hits_of(load_inputs(spark, root))),
         "base_url string, datasets_est double, hits bigint",
     )
+
+
+def redundant_searches(spark: SparkSession, root: str):
+    """Which searches can be left out without missing a file that all of them together lead to."""
+    hits = item_ops.resolve_urls(_hits(spark, root))
+    found = coverage.redundant_searches(valid_searches(read_table(spark, root, "searches")), hits)
+    return shaped(found, "query_id string, n_urls bigint, dropped boolean")
