@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words, as a Java character class.
@@ -32,3 +32,11 @@ def window_hashes(words: Column, size: int) -> Column:
 def constant_array(values: Iterable, element: str) -> Column:
     """A literal array; given as one string, since thousands of literals are slow to plan."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element}>")
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """``name`` with as many underscores in front as it takes to differ from all columns of ``table``."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -1,30 +1,41 @@
 """Quality rules: counts of common faults, and a log-likelihood ratio that
 tells how much a text resembles trusted prose rather than the raw corpus.
 
-Everything is built from DataFrame functions.  Texts are cut into runs of
-letters and digits and runs of other signs; single runs and pairs are counted
-over all documents, each on its own, so the model grows with the corpus.  Two
-multinomials follow: one of the trusted documents, one of the whole corpus.  A
-document's score is the mean log ratio of its runs and pairs, so length does
-not matter, and one threshold decides for every document.  The ratios stay in a
-table; only the most frequent ones also go to every task, which spares most of
-the join.
+Everything is built from DataFrame functions.  The hashes of all runs of four
+characters inside words, and of shorter words, are counted over all documents,
+each on its own, so the model grows with the corpus.  Two multinomials follow: one of the trusted
+documents, one of the whole corpus.  A document's score is the mean log ratio of
+its runs, so length does not matter, and one threshold decides for every
+document.
+
+No document has a say in its own score: texts fall into two halves by their
+hash, and each half is scored with the counts of the other.  A run that the
+other half lacks takes the ratio of those seen there once.
+
+The ratios stay in a table; only the most frequent ones also go to every task,
+which spares most of the join.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.columns import constant_array, let, window_hashes, words
+from gleaner.llm.columns import constant_array, free_name, let, window_hashes, words
 from gleaner.sources.storage import new_run_folder, write_stage
 
 #: Places for ratios that every task holds; each takes the most frequent of its n-grams, the others are joined.
-FREQUENT = 1 << 15
+FREQUENT = 1 << 16
 #: Ratios are whole multiples of one in so many, so sums do not depend on their order.
 SCALE = 10_000
 #: Documents whose mean log ratio is lower are rejected.
 LEAST_RATIO = -0.25
+#: Characters in an n-gram.
+SIZE = 4
+_PIECE = 1 << 18
+_SIGN = r"[^ \t-\r]"
 
 
 def _repeated_words(all_words: Column, size: int = 5) -> Column:
@@ -71,52 +82,103 @@ def plain_prose(text: Column) -> Column:
     return F.coalesce((F.length(text) >= 200) & (200 * unusual <= F.length(text)), F.lit(False))
 
 
-def ngrams(text: Column) -> Column:
-    """The hashes of a text's runs and pairs of runs."""
-    runs = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]+|[^\p{L}\p{N}\s]+)"), F.lit(1))
-    return let(runs, lambda r: F.concat(F.transform(r, lambda x: F.xxhash64(x)), F.transform(r, lambda x, i: F.xxhash64(x, F.coalesce(F.get(r, i + 1), F.lit(""))))))
+def _pieces(text: Column) -> Column:
+    """The text in pieces that end with a word, so that a long one is never taken apart at once."""
+    text = F.coalesce(text, F.lit(""))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s)(.{{1,{_PIECE}}}{_SIGN}*)"), F.lit(1))
+    return F.when(F.length(text) <= _PIECE, F.array(text)).otherwise(cut)
+
+
+def ngrams(piece: Column) -> Column:
+    """The hashes of all runs of ``SIZE`` characters inside words, and of the words that are shorter."""
+    whole = f"(?<!{_SIGN}){_SIGN}{{1,{SIZE - 1}}}(?!{_SIGN})"
+    return F.transform(F.regexp_extract_all(piece, F.lit(f"(?=({_SIGN}{{{SIZE}}}|{whole}))"), F.lit(1)), lambda g: F.xxhash64(g))
+
+
+def half(text: Column) -> Column:
+    """0 or 1, equal for equal texts."""
+    return F.xxhash64(text).bitwiseAND(F.lit(1))
 
 
 def log_ratios(docs: DataFrame, trusted: Column, folder: str) -> DataFrame:
-    """``gram, n, ratio``: log(share in trusted documents / share in all documents) of each n-gram, add-one smoothed, times ``SCALE``."""
-    counted = docs.select(trusted.cast("int").alias("t"), ngrams(F.col("text")).alias("grams"))  # once a document, before the rows multiply
-    counts = counted.select("t", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("n"), F.coalesce(F.sum("t"), F.lit(0)).alias("t"))
-    counts = write_stage(counts, f"{folder}/counts")
-    total = counts.agg(F.count("*").alias("kinds"), F.sum("n").alias("n"), F.sum("t").alias("t")).first()
-    if not total.t:
-        return counts.select("gram", "n", F.lit(0).cast("long").alias("ratio"))
-    share = lambda c, whole: F.log((F.col(c) + 1) / F.lit(float(whole + total.kinds)))
-    return counts.select("gram", "n", F.round((share("t", total.t) - share("n", total.n)) * SCALE).cast("long").alias("ratio"))
+    """``gram, n, ratios`` of each n-gram: how often it occurs, and for the
+    documents of each half log(share in trusted documents / share in all
+    documents) of the other half, times ``SCALE``.
+
+    The shares are add-one smoothed.  If the other half has no trusted document, the ratio is 0.
+    """
+    marked = docs.select(half(F.col("text")).alias("half"), trusted.alias("t"), F.explode(_pieces(F.col("text"))).alias("piece"))
+    grams = marked.select("half", "t", F.explode(ngrams(F.col("piece"))).alias("gram"))
+    counted = lambda h: (F.count_if(F.col("half") == h).alias(f"n{h}"), F.count_if((F.col("half") == h) & F.col("t")).alias(f"t{h}"))
+    counts = write_stage(grams.groupBy("gram").agg(*counted(0), *counted(1)), f"{folder}/counts")
+    sums = [f(c).alias(f"{name}_{c}") for c in ("n0", "t0", "n1", "t1") for name, f in (("all", F.sum), ("once", lambda x: F.count_if(F.col(x) == 1)))]
+    total = counts.agg(F.count("*").alias("kinds"), *sums).first()
+
+    def ratio(h):
+        if not total[f"all_t{h}"]:
+            return F.lit(0).cast("long")
+        share = lambda c: F.log((F.col(f"{c}{h}") + 1) / F.lit(float(total[f"all_{c}{h}"] + total.kinds)))
+        rate = lambda c: math.log((total[f"once_{c}{h}"] + 1) / (total[f"all_{c}{h}"] + total.kinds))
+        new = round(SCALE * min(0.0, rate("t") - rate("n")))
+        return F.when(F.col(f"n{h}") == 0, new).otherwise(F.round((share("t") - share("n")) * SCALE)).cast("long")
+
+    return counts.select("gram", (F.col("n0") + F.col("n1")).alias("n"), F.array(ratio(1), ratio(0)).alias("ratios"))
 
 
 def _place(gram: Column) -> Column:
     return gram.bitwiseAND(F.lit(FREQUENT - 1)).cast("int")
 
 
-def with_mean_ratio(docs: DataFrame, trusted: Column) -> DataFrame:
-    """``docs`` with a column ``_mean``: the mean log ratio of each document's n-grams, 0 if it has none."""
+def mean_ratios(docs: DataFrame, trusted: Column) -> DataFrame:
+    """``text_hash, mean``: the mean log ratio of the n-grams of each different text, 0 if it has none."""
     folder = new_run_folder(docs.sparkSession, "quality")
-    ratios = log_ratios(docs, trusted, folder)
-    top = ratios.groupBy(_place(F.col("gram")).alias("at")).agg(F.max(F.struct("n", "gram", "ratio")).alias("top")).collect()  # a row for each place at most
-    grams, values = [0] * FREQUENT, [0] * FREQUENT
+    ratios = write_stage(log_ratios(docs, trusted, folder), f"{folder}/ratios")
+    top = ratios.groupBy(_place(F.col("gram")).alias("at")).agg(F.max(F.struct("n", "gram", "ratios")).alias("top")).collect()  # a row for each place at most
+    grams, values = [0] * FREQUENT, [[0] * FREQUENT, [0] * FREQUENT]
     for r in top:
-        grams[r["at"]], values[r["at"]] = r.top.gram, r.top.ratio
-    grams, values = constant_array(grams, "bigint"), constant_array(values, "bigint")
+        grams[r["at"]] = r.top.gram
+        values[0][r["at"]], values[1][r["at"]] = r.top.ratios
+    grams, values = constant_array(grams, "bigint"), [constant_array(v, "int") for v in values]
     known = lambda g: F.get(grams, _place(g)) == g
 
-    def parts(g):
-        total = F.aggregate(g, F.lit(0).cast("long"), lambda a, x: a + F.when(known(x), F.get(values, _place(x))).otherwise(0))
-        return F.struct(F.size(g).alias("size"), total.alias("total"), F.filter(g, lambda x: ~known(x)).alias("rest"))
+    def parts(piece, own):
+        add = lambda a, x: a + F.when(known(x), F.get(own, _place(x))).otherwise(0)
+        return let(ngrams(piece), lambda g: F.struct(F.size(g).alias("size"), F.aggregate(g, F.lit(0).cast("long"), add).alias("total"), F.filter(g, lambda x: ~known(x)).alias("rest")))
 
-    key = F.xxhash64("doc_id", "text").alias("_key")
-    split = write_stage(docs.select(key, let(ngrams(F.col("text")), parts).alias("p")).select("_key", "p.*"), f"{folder}/rare")
-    rare = split.select("_key", F.explode("rest").alias("gram")).join(ratios.select("gram", "ratio"), "gram")
-    rare = rare.groupBy("_key").agg(F.sum("ratio").alias("rare"), F.count("*").alias("n_rare"))
-    # Repeated rows add up in both sum and count, so the mean of the rare ones is right for each.
-    own = split.dropDuplicates(["_key"]).select("_key", "size", "total", F.size("rest").alias("n_rest")).join(rare, "_key", "left")
-    mean = (F.col("total") + F.coalesce(F.col("rare") / F.col("n_rare") * F.col("n_rest"), F.lit(0.0))) / F.greatest("size", F.lit(1)) / SCALE
-    means = own.select("_key", mean.alias("_mean"))
-    return docs.withColumn("_key", key).join(means, "_key", "left").drop("_key")
+    of_half = F.when(half(F.col("text")) == 0, values[0]).otherwise(values[1])
+    scored = docs.select(
+        F.xxhash64("text").alias("text_hash"),
+        half(F.col("text")).alias("half"),
+        let(of_half, lambda own: F.transform(_pieces(F.col("text")), lambda p: parts(p, own))).alias("parts"),
+    )
+    split = write_stage(
+        scored.select(
+            "text_hash",
+            "half",
+            F.aggregate("parts.size", F.lit(0).cast("long"), lambda a, x: a + x).alias("size"),
+            F.aggregate("parts.total", F.lit(0).cast("long"), lambda a, x: a + x).alias("total"),
+            F.flatten("parts.rest").alias("rest"),
+        ),
+        f"{folder}/parts",
+    )
+    # Equal texts have equal parts, so sums over all copies divide to the mean of one.
+    rare = split.select("text_hash", "half", F.explode("rest").alias("gram")).join(ratios.select("gram", "ratios"), "gram")
+    rare = rare.select("text_hash", F.get("ratios", F.col("half").cast("int")).alias("total"), F.lit(0).cast("long").alias("size"))
+    sums = split.select("text_hash", "total", "size").union(rare).groupBy("text_hash").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+    return sums.select("text_hash", (F.col("total") / F.greatest("size", F.lit(1)) / SCALE).alias("mean"))
+
+
+def judged(docs: DataFrame, column: str, trusted: Column | None = None) -> DataFrame:
+    """``docs`` with a struct in the new column ``column``: the fault counts, ``base_failed``, ``log_ratio`` and ``kept``."""
+    trusted = plain_prose(F.col("text")) if trusted is None else F.coalesce(trusted, F.lit(False))
+    key, mean, counts = (free_name(docs, name) for name in ("text_hash", "mean", "counts"))
+    means = mean_ratios(docs, trusted).select(F.col("text_hash").alias(key), F.col("mean").alias(mean))
+    scored = docs.select("*", F.xxhash64("text").alias(key), fault_counts(F.col("text")).alias(counts)).join(means, key, "left")
+    c = F.col(counts)
+    ratio = F.when(~failed(c), F.col(mean))
+    kept = F.coalesce(ratio >= LEAST_RATIO, F.lit(False))
+    quality = F.struct(f"{counts}.*", failed(c).alias("base_failed"), ratio.alias("log_ratio"), kept.alias("kept"))
+    return scored.select(*(F.col(f"`{name}`") for name in docs.columns), quality.alias(column))
 
 
 def with_quality(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
@@ -124,14 +186,13 @@ def with_quality(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
 
     ``trusted`` marks the documents of the target distribution.  A null or
     empty text fails; if no document is trusted, the ratio is 0 and only the
-    counts decide.  A column named ``quality`` is replaced.
+    counts decide.  A column named ``quality`` is replaced; all others stay.
     """
-    counted_docs = docs.withColumn("_counts", fault_counts(F.col("text")))
-    scored = with_mean_ratio(counted_docs, plain_prose(F.col("text")) if trusted is None else trusted)
-    counted = lambda c: F.struct(
-        *(c[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
-        failed(c).alias("base_failed"),
-        F.when(~failed(c), F.col("_mean")).alias("log_ratio"),
-    )
-    verdict = lambda q: q.withField("kept", F.coalesce(q["log_ratio"] >= LEAST_RATIO, F.lit(False)))
-    return scored.withColumn("quality", verdict(counted(F.col("_counts")))).select(*(c for c in docs.columns if c != "quality"), "quality")
+    name = free_name(docs, "quality")
+    return judged(docs, name, trusted).drop(*(["quality"] if name != "quality" else [])).withColumnRenamed(name, "quality")
+
+
+def of_good_quality(docs: DataFrame, trusted: Column | None = None) -> DataFrame:
+    """The documents that ``with_quality`` keeps, with the columns of ``docs``."""
+    name = free_name(docs, "quality")
+    return judged(docs, name, trusted).where(F.col(name)["kept"]).drop(name)

@@ -1,4 +1,5 @@
 import hashlib
+import math
 import os
 import random
 import re
@@ -60,15 +61,56 @@ def test_ratio_rejects_what_is_unlike_trusted_text(spark):
     assert quality_rules.with_quality(docs_of(spark, [])).count() == 0
 
 
-def test_every_ngram_has_its_own_ratio(spark, scratch_dir, monkeypatch):
-    texts = [" ".join(f"{'good' if i % 4 else 'junk'}{i}x{k} {'fine' if i % 4 else '##'}" for k in range(60)) for i in range(120)]
-    docs, trusted = docs_of(spark, texts), F.col("text").startswith("good")
-    grams = {g for t in texts for w in [t.split()] for g in [*w, *zip(w, [*w[1:], ""])]}
-    assert quality_rules.log_ratios(docs, trusted, scratch_dir).count() == len(grams) > 10_000
-    ratios = lambda: {r.doc_id: r.log_ratio for r in quality_rules.with_quality(docs.union(docs.limit(9)), trusted).select("doc_id", "quality.log_ratio").collect()}
-    whole = ratios()
-    monkeypatch.setattr(quality_rules, "FREQUENT", 1)
-    assert ratios() == pytest.approx(whole)
+def plain_log_ratios(texts, trusted, half):
+    """The mean log ratio of every text by plain counting."""
+    grams = [[w[i : i + 4] for w in WORD.findall(t or "") for i in range(max(1, len(w) - 3))] for t in texts]
+    n, t = [Counter(), Counter()], [Counter(), Counter()]
+    for g, good, h in zip(grams, trusted, half):
+        n[h].update(g)
+        t[h].update(g if good else ())
+    kinds, found = len(n[0] | n[1]), []
+    for g, h in zip(grams, half):
+        all_n, all_t = n[1 - h], t[1 - h]
+        rate = lambda c, seen: math.log((seen + 1) / (c.total() + kinds))
+        once = lambda c: rate(c, sum(k == 1 for k in c.values()))
+        new = min(0, once(all_t) - once(all_n))
+        ratio = lambda x: rate(all_t, all_t[x]) - rate(all_n, all_n[x]) if all_n[x] else new
+        found.append(sum(map(ratio, g)) / max(1, len(g)) if all_t else 0)
+    return found
+
+
+def test_log_ratios_equal_plain_counting(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [prose(rng, 60) for _ in range(60)] + ["".join(rng.choice("qxzkvw#") + " " * (rng.random() < 0.2) for _ in range(300)) for _ in range(20)] + [None, "", "a b c"]
+    texts += texts[:3]
+    trusted = [t is not None and "#" not in t for t in texts]
+    docs = docs_of(spark, texts).withColumn("text_hash", F.lit("x")).withColumn("quality", F.lit(1))
+    halves = dict(docs.select("doc_id", quality_rules.half(F.col("text"))).collect())
+    expected = plain_log_ratios(texts, trusted, [halves[i + 1] for i in range(len(texts))])
+
+    def check():
+        rows = quality_rules.with_quality(docs, ~F.contains("text", F.lit("#"))).collect()
+        assert len(rows) == len(texts) and all(r.text_hash == "x" for r in rows)
+        for r in rows:
+            ratio = None if r.quality.base_failed else expected[r.doc_id - 1]
+            assert r.quality.log_ratio == (ratio if ratio is None else pytest.approx(ratio, abs=1e-4)), r.text
+            assert r.quality.kept == (ratio is not None and r.quality.log_ratio >= quality_rules.LEAST_RATIO)
+
+    check()
+    monkeypatch.setattr(quality_rules, "FREQUENT", 4)  # nearly all n-grams are joined
+    monkeypatch.setattr(quality_rules, "_PIECE", 50)
+    check()
+    good = quality_rules.of_good_quality(docs)
+    assert good.columns == docs.columns and {r.quality for r in good.collect()} == {1}
+
+
+def test_a_document_has_no_say_in_its_own_score(spark):
+    rng = random.Random(9)
+    odd = "".join(rng.choice("bcdfghjklm") + " " * (rng.random() < 0.2) for _ in range(400))
+    docs = docs_of(spark, [prose(rng, 60) for _ in range(40)] + [odd] * 2)
+    scores = lambda trusted: {r.doc_id: r.log_ratio for r in quality_rules.with_quality(docs, trusted).select("doc_id", "quality.log_ratio").collect()}
+    flagged, plain = scores(F.lit(True)), scores(F.col("text") != odd)
+    assert flagged[41] == flagged[42] and plain[41] == plain[42] == pytest.approx(flagged[41], abs=0.2)
 
 
 def test_benchmark_items_are_found_also_with_other_values(spark):
