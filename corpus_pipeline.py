@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from gleaner.llm.decontaminate import without_benchmark
 from gleaner.llm.jaccard_join import one_of_each
 from gleaner.llm.mixing import mixed
-from gleaner.llm.quality_rules import with_quality
+from gleaner.llm.quality_rules import of_good_quality
 from gleaner.llm.queries import store_tokens
 from gleaner.sources.storage import new_run_folder, write_stage
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return with_quality(docs).where("quality.kept").select(*docs.columns)
+    return of_good_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
