@@ -23,10 +23,9 @@ from gleaner.operators.searches import valid_searches
 from gleaner.plans.frames import harvest_frames
 from gleaner.plans.job import HarvestJob, Interrupted
 from gleaner.queries.shape import shaped
-from gleaner.sources.keyed_table import KeyedTable
 from gleaner.sources.recorder import REQUEST_KEYS, compact
 from gleaner.sources.sink import read_back
-from gleaner.sources.storage import new_run_folder, write_stage
+from gleaner.sources.storage import new_run_folder, read_stage, write_stage
 from gleaner.sources.tables import HarvestInputs, load_inputs, read_table
 
 LEDGER_DDL = (
@@ -108,7 +107,7 @@ def ledger_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
     )
     location = new_run_folder(spark, "ledger_upsert")
     files_root = os.path.join(location, "storage")
-    store = KeyedTable(spark, os.path.join(location, "ledger_store"), "query_id")
+    store = os.path.join(location, "ledger_store")
     columns = ["query_id", "page_start", "pos", "outcome", "http_status", "download_url", "dest_path"]
     stored_before = None
     for name, run_inputs in (("first", early), ("second", inputs)):
@@ -117,7 +116,7 @@ def ledger_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
         )
         stored_before = result.files
         new = result.ledger.select(*columns)
-        old = store.read()
+        old = read_stage(spark, store)
         if old is None:
             flagged = new.withColumn("changed", F.lit(True))
         else:
@@ -127,9 +126,10 @@ def ledger_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
             for c in UPSERT_COMPARED:
                 same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
             flagged = joined.select(*columns, (F.col("_was").isNull() | ~same).alias("changed"))
-        store.replace(flagged)
+        # The merge appears whole: readers see the ledger before it or after it.
+        stored = write_stage(flagged, store)
     return shaped(
-        store.read(),
+        stored,
         "query_id string, page_start bigint, pos int, outcome string, http_status int, download_url string, "
         "dest_path string, changed boolean",
     )

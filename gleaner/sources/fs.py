@@ -47,25 +47,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(p))
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file."""
-    fs, p = _path(spark, path)
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def write_text(spark: SparkSession, folder: str, name: str, content: str) -> None:
-    """Create a small file that gets its name only once it is whole."""
-    fs, unfinished = _path(spark, f"{folder}/unfinished-{name}")
-    stream = fs.create(unfinished, False)
-    try:
-        stream.write(bytearray(content.encode()))
-    finally:
-        stream.close()
-    if not fs.rename(unfinished, _path(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"cannot name {folder}/{name}")

@@ -55,10 +55,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 COMMITTED = "_COMMITTED"
 
 
+def committed_attempts(spark: SparkSession, path: str) -> list[str]:
+    """All committed attempt folders of the stage at ``path``, oldest first."""
+    return [f"{path}/{n}" for n in fs.list_names(spark, f"{path}/{COMMITTED}") if n.startswith("attempt-")]
+
+
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """The latest committed attempt folder of the stage at ``path``, if any."""
-    markers = [n for n in fs.list_names(spark, f"{path}/{COMMITTED}") if n.startswith("attempt-")]
-    return f"{path}/{markers[-1]}" if markers else None
+    attempts = committed_attempts(spark, path)
+    return attempts[-1] if attempts else None
 
 
 def is_done(spark: SparkSession, path: str) -> bool:

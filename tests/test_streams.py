@@ -129,9 +129,9 @@ def test_a_batch_stopped_before_a_table_is_replayed(spark, tmp_path, monkeypatch
     import json
     from datetime import datetime
 
-    from gleaner.sources.keyed_table import KeyedTable
     from gleaner.sources.tables import SCHEMAS
     from gleaner.streaming.harvest import StreamingHarvest
+    from gleaner.streaming.latest import LatestRows
 
     searches = spark.createDataFrame([("a", "http://r", "*", "file", 9, "a"), ("b", "http://r", "*", "file", 9, "b")], SCHEMAS["searches"])
     body = json.dumps({"status": "OK", "data": {"total_count": 1, "items": [{"url": "http://f", "name": "n", "canDownloadFile": True}]}})
@@ -148,7 +148,7 @@ def test_a_batch_stopped_before_a_table_is_replayed(spark, tmp_path, monkeypatch
     state = StreamingHarvest(spark, searches, str(tmp_path))
     state.process(first, 0)
     assert [(r["dest_path"], r["sha256"]) for r in state.tables.files.read().collect()] == [("a/n", model.sha256(b"x"))]
-    replace = KeyedTable.replace
+    replace = LatestRows.replace
 
     def stop(self, *args):
         if self.path.endswith(f"/{table}"):
@@ -156,7 +156,7 @@ def test_a_batch_stopped_before_a_table_is_replayed(spark, tmp_path, monkeypatch
         replace(self, *args)
 
     second = batch(got(500, 2, None), ("page", "a", 0, None, None, None, datetime(2026, 1, 2), 200, body, None, None))
-    monkeypatch.setattr(KeyedTable, "replace", stop)
+    monkeypatch.setattr(LatestRows, "replace", stop)
     with pytest.raises(RuntimeError):
         state.process(second, 1)
     monkeypatch.undo()
@@ -165,3 +165,29 @@ def test_a_batch_stopped_before_a_table_is_replayed(spark, tmp_path, monkeypatch
     assert [r["outcome"] for r in state.tables.ledger.read().collect()] == ["http_error"]
     assert state.tables.files.read().isEmpty()
     assert {r["query_id"]: r["total_processed"] for r in state.tables.summary.read().collect()} == {"a": 0, "b": 0}
+
+
+def test_latest_rows_of_each_scope(spark, tmp_path, monkeypatch):
+    """Random updates, some of them stopped before their end, against a dictionary."""
+    import random
+
+    from gleaner.streaming import latest
+
+    monkeypatch.setattr(latest, "MERGE_AFTER", 3)
+    rng, want = random.Random(2), {}
+    table = latest.LatestRows(spark, str(tmp_path / "t"), "k")
+    assert table.read() is None and not table.exists()
+    for turn in range(8):
+        scopes = rng.sample("abcde", rng.randint(1, 3))
+        rows = [(k, turn * 10 + i) for k in scopes for i in range(rng.randint(0, 2))]
+        update = spark.createDataFrame(rows, "k string, v int"), spark.createDataFrame([(k,) for k in scopes], "k string")
+        if turn == 4:
+            with monkeypatch.context() as m, pytest.raises(RuntimeError):
+                m.setattr("gleaner.sources.fs.touch", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+                table.replace(*update)
+            assert sorted(tuple(r) for r in table.read().collect()) == sorted(r for own in want.values() for r in own)
+        table.replace(*update)
+        want |= {k: [r for r in rows if r[0] == k] for k in scopes}
+        assert sorted(tuple(r) for r in table.read().collect()) == sorted(r for own in want.values() for r in own)
+    some = spark.createDataFrame([("a",), ("a",), ("z",)], "k string")
+    assert sorted(tuple(r) for r in table.read(some).collect()) == sorted(want.get("a", []))
