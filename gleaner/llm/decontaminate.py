@@ -20,7 +20,8 @@ from gleaner.llm.columns import constant_array, let, window_hashes
 from gleaner.sources.storage import new_run_folder, write_stage
 
 WINDOW = 8
-FILTER_BITS = 1 << 20
+#: The filter of benchmark windows grows with their number, so it lets few others through whatever the benchmark's size.
+BITS_PER_WINDOW, LEAST_FILTER_BITS = 32, 1 << 20
 #: Units of measure and currencies that form a slot after a number.
 UNITS = "mm|cm|m|km|in|ft|mi|mg|g|kg|t|lb|oz|ml|l|s|min|h|ms|hours?|days?|weeks?|years?|minutes?|seconds?|miles?|met(?:er|re)s?|litres?|liters?|dollars?|euros?|cents?|percent|kb|mb|gb|w|kw|v|hz"
 #: Letters of scripts that put no spaces between words; each counts as a word.
@@ -50,8 +51,8 @@ def literal(values: Column) -> Column:
     return F.transform(values, lambda w: F.ltrim(w, F.lit("#~@")))
 
 
-def _bits(h: Column) -> list[Column]:
-    return [F.shiftrightunsigned(h, s).bitwiseAND(F.lit(FILTER_BITS - 1)) for s in (0, 32)]
+def _bits(h: Column, n_bits: int) -> list[Column]:
+    return [F.shiftrightunsigned(h, s).bitwiseAND(F.lit(n_bits - 1)) for s in (0, 32)]
 
 
 def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -108,15 +109,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     folder = new_run_folder(docs.sparkSession, "benchmark")
     windows = write_stage(_benchmark_windows(benchmark), f"{folder}/windows")
     short = sorted(r["span"] for r in windows.where(F.col("span") < WINDOW).select("span").distinct().collect())
-    bits = windows.select(F.explode(F.array(*_bits(F.col("hash")))).alias("b"))
+    n_bits = max(LEAST_FILTER_BITS, 1 << (BITS_PER_WINDOW * windows.count()).bit_length())
+    bits = windows.select(F.explode(F.array(*_bits(F.col("hash"), n_bits))).alias("b"))
     found = bits.groupBy(F.shiftright("b", 6).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(b & 63))")).alias("w")).collect()
-    held = [0] * (FILTER_BITS >> 6)
+    held = [0] * (n_bits >> 6)
     for r in found:
         held[r["at"]] = r["w"]
     held = constant_array(held, "bigint")
 
     def may_hold(h):
-        low, high = (F.getbit(F.get(held, F.shiftright(b, 6).cast("int")), b.bitwiseAND(F.lit(63)).cast("int")) == 1 for b in _bits(h))
+        low, high = (F.getbit(F.get(held, F.shiftright(b, 6).cast("int")), b.bitwiseAND(F.lit(63)).cast("int")) == 1 for b in _bits(h, n_bits))
         return low & high
 
     def hits(values):

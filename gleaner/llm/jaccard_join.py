@@ -231,21 +231,9 @@ def search_links(sets: list[np.ndarray], group: list[int], n_queries: int | None
         return g
 
     links: list[tuple[int, int]] = []
-
-    def link(i, j):
-        links.append((i, j))
-        parent[top(group[i])] = top(group[j])
-
-    queries = range(len(sets) if n_queries is None else n_queries)
-    # One set at a time meets all others: this settles most groups of copies.
-    for pivot in list(queries)[:4]:
-        for j, other in enumerate(sets):
-            a, b = len(sets[pivot]), len(other)
-            if top(group[pivot]) != top(group[j]) and 4 * max(a, b) <= 5 * min(a, b):
-                if linked(a, b, len(np.intersect1d(sets[pivot], other, assume_unique=True))):
-                    link(pivot, j)
-    if len({top(g) for g in group}) == 1:
+    if len(parent) == 1:
         return links
+    queries = range(len(sets) if n_queries is None else n_queries)
     items, slots = np.unique(np.concatenate(sets), return_inverse=True)
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[np.argsort(slots, kind="stable")]
     sizes = np.bincount(slots, minlength=len(items))
@@ -268,7 +256,10 @@ def search_links(sets: list[np.ndarray], group: list[int], n_queries: int | None
                 at = bisect_left(held, c)
                 common += at < len(held) and held[at] == c
             if linked(len(sets[q]), len(sets[c]), common):
-                link(q, c)
+                links.append((q, c))
+                parent[top(group[c])] = top(group[q])
+                if len(links) == len(parent) - 1:  # every link joined two groups, so none is apart now
+                    return links
     return links
 
 
