@@ -25,7 +25,7 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Usual notices of public licences.
+#: Usual notices of public licences, and the words with which their full texts begin.
 NOTICES = {
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
@@ -38,35 +38,53 @@ NOTICES = {
     "gpl-3": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
         "This work is licensed under the GNU General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 3 as published by the Free Software Foundation",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
     "mpl-2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
+    "cc-by": (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License",
+    ),
     "cc-by-nc": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",),
     "gpl-2": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
         "This work is licensed under the GNU General Public License, version 2",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc.",
     ),
     "lgpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc.",
     ),
     "agpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc.",
     ),
     "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",),
     "cc0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",),
     "cc-by-sa": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",),
-    "cc-by-nd": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",),
+    "cc-by-nd": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License",
+    ),
     "cc-by-nc-sa": ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
-    "cc-by-nc-nd": ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",),
+    "cc-by-nc-nd": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License",
+    ),
 }
-#: Words that tell a licence from its relatives; a notice without them does not get its label.
+#: Words that tell a licence from its relatives; a notice without one of each group does not get its label.
+_LESSER, _NC, _SA, _ND = (b"lesser", b"library"), (b"noncommercial",), (b"sharealike",), (b"noderivatives", b"noderivs")
 MARKS = {
-    "gpl-2": {b"2"}, "gpl-3": {b"3"}, "lgpl": {b"lesser"}, "agpl": {b"affero"}, "cc-by-nc": {b"noncommercial"}, "cc-by-sa": {b"sharealike"},
-    "cc-by-nd": {b"noderivatives"}, "cc-by-nc-sa": {b"noncommercial", b"sharealike"}, "cc-by-nc-nd": {b"noncommercial", b"noderivatives"},
+    "gpl-2": [(b"2",)], "gpl-3": [(b"3",)], "lgpl": [_LESSER], "agpl": [(b"affero",)],
+    "cc-by-nc": [_NC], "cc-by-sa": [_SA], "cc-by-nd": [_ND], "cc-by-nc-sa": [_NC, _SA], "cc-by-nc-nd": [_NC, _ND],
 }
 #: Fewest words of a run that counts towards a template, most words between two runs, and least covered part.
 RUN, GAP, COVERED = 3, 12, 0.7
@@ -99,6 +117,8 @@ class LicenseAutomaton:
                     self.ends[last].add((number, at))
         for state in sorted(range(1, len(self.next)), key=lambda s: -self.length[s]):
             self.ends[self.link[state]] |= self.ends[state]
+        #: Fewest words in a row that can hold a phrase or count towards a template.
+        self.shortest = min([RUN, *(len(word_list(phrase)) for phrase in phrases)])
         own = {}
         for phrase, label in phrases.items():
             state = 0
@@ -182,7 +202,7 @@ class LicenseAutomaton:
         edges = np.diff(known)
         places, runs = [], defaultdict(list)
         for a, b in zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()):
-            if b - a < RUN:
+            if b - a < self.shortest:
                 continue
             steps = list(self.matching_statistics(ids[a:b].tolist()))
             for k, (state, size) in enumerate(steps):
@@ -206,7 +226,8 @@ class LicenseAutomaton:
         for s in sorted(spans, key=lambda s: (-s["share"], -s["words"], s["first"], s["label"])):
             at = bisect_left(ends, (s["first"], 0))
             free = (at == 0 or ends[at - 1][1] < s["first"]) and (at == len(ends) or ends[at][0] > s["last"])
-            if free and all(self.words.get(w) in ids[s["first"] : s["last"] + 1] for w in MARKS.get(s["label"], ())):
+            own = ids[s["first"] : s["last"] + 1]
+            if free and all(any(self.words.get(w, -2) in own for w in group) for group in MARKS.get(s["label"], ())):
                 ends.insert(at, (s["first"], s["last"]))
                 taken.append(s)
         return taken
