@@ -23,6 +23,8 @@ MAX_ID = (1 << 16) - 1
 
 _HEADER = struct.Struct("<4sIQI")  # name, ids in a block, all ids, blocks
 _NAME = b"TID1"
+_WIDE_HEADER = struct.Struct("<4sQ")  # name, bytes of the run of high parts, which comes first
+_WIDE_NAME = b"TID2"
 _SLOTS1, _SLOTS2 = 1 << 12, 1 << 13
 _SCALE0 = 20  # order-0 frequencies add up to at most 2**20
 _REFRESH = 128
@@ -86,10 +88,14 @@ def _active(total: int, blocks: int, step: int) -> int:
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """One chunk with all of ``ids`` (0 to 65535, in order)."""
+    """One chunk with all of ``ids`` (unsigned, up to 32 bits, in order).
+
+    Where some are above 65535, their high and low 16 bits are coded as two runs.
+    """
     total = len(ids)
     if total and int(ids.max()) > MAX_ID:
-        raise ValueError(f"token ids above {MAX_ID} are not supported")
+        high = encode_ids(ids >> 16)
+        return _WIDE_HEADER.pack(_WIDE_NAME, len(high)) + high + encode_ids(ids & MAX_ID)
     blocks = -(-total // BLOCK_IDS)
     parts = [_HEADER.pack(_NAME, BLOCK_IDS, total, blocks)]
     if not total:
@@ -139,6 +145,9 @@ def encode_ids(ids: np.ndarray) -> bytes:
 
 def decode_ids(chunk: bytes) -> np.ndarray:
     """The ids of one chunk; a ``ValueError`` names the blocks whose checksum fails."""
+    if chunk[:4] == _WIDE_NAME:
+        size, at = _WIDE_HEADER.unpack_from(chunk)[1], _WIDE_HEADER.size
+        return decode_ids(chunk[at : at + size]) << np.uint32(16) | decode_ids(chunk[at + size :])
     name, block_ids, total, blocks = _HEADER.unpack_from(chunk)
     if name != _NAME or block_ids != BLOCK_IDS:
         raise ValueError("not a chunk of token ids")
