@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +86,18 @@ def _value(word: str) -> int:
     return int.from_bytes(hashlib.blake2b(word.strip(_TRIM).encode(), digest_size=8).digest(), "little", signed=True)
 
 
+class _Taken:
+    """Where spans, given by start, leave room for another."""
+
+    def __init__(self, spans: list[tuple[int, int, str]]):
+        self.starts = [a for a, _, _ in spans]
+        self.ends = list(accumulate((b for _, b, _ in spans), max))
+
+    def free(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+
 class _Contexts:
     """The words of some texts, each with a hash of the two words before it."""
 
@@ -128,9 +142,10 @@ def _seeds(batches):
             spans = known_forms(text or "")
             if not spans:
                 continue
-            context = _Contexts(pa.array([text]))
+            context, before, place = _Contexts(pa.array([text])), 0, 0
             for start, _, kind in spans:
-                at = int(np.searchsorted(context.starts, len(text[:start].encode()), "right")) - 1
+                before, place = start, place + len(text[before:start].encode())
+                at = int(np.searchsorted(context.starts, place, "right")) - 1
                 if context.before[at]:
                     rows.append((kind, int(context.before[at]), _value(context.word(at))))
         kinds, contexts, values = zip(*rows) if rows else ((), (), ())
@@ -203,14 +218,20 @@ def personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> DataFra
 
     def candidates(texts: pa.Array, known: list) -> dict[int, list]:
         context, found = _Contexts(texts), {}
+        row, place, chars, taken = -1, 0, 0, None
         for at in np.flatnonzero(may_have(bits, context.before) & (context.before != 0)).tolist():
             word = context.word(at)
             own = word.strip(_TRIM)
             if identifier_like(own):
-                row = int(np.searchsorted(context.offsets, context.starts[at], "right")) - 1
-                before = context.data[context.offsets[row] : context.starts[at]].tobytes().decode()
-                start = len(before) + len(word) - len(word.lstrip(_TRIM))
-                if all(b <= start or a >= start + len(own) for a, b, _ in known[row]):
+                while context.starts[at] >= context.offsets[row + 1]:
+                    row, taken = row + 1, None
+                if taken is None:
+                    place, chars, taken = int(context.offsets[row]), 0, _Taken(known[row])
+                # Characters are counted on from the word before: all bytes but those that continue one.
+                chars += int(np.count_nonzero(context.data[place : context.starts[at]] & 0xC0 != 0x80))
+                place = int(context.starts[at])
+                start = chars + len(word) - len(word.lstrip(_TRIM))
+                if taken.free(start, start + len(own)):
                     found.setdefault(row, []).append((start, start + len(own), int(context.before[at])))
         return found
 
