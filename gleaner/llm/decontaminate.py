@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleaner.llm.columns import constant_array, let, window_hashes
+from gleaner.llm.columns import constant_array, free_name, let, window_hashes
 from gleaner.sources.storage import new_run_folder, write_stage
 
 WINDOW = 8
@@ -170,6 +170,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_found")).distinct()
-    same = (F.xxhash64(docs["text"]) == F.col("_found")) & docs["doc_id"].eqNullSafe(F.col("_id"))
+    found_id, found_key = free_name(docs, "found_id"), free_name(docs, "found_key")
+    found = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias(found_id), F.col("text_key").alias(found_key)).distinct()
+    same = (F.xxhash64(docs["text"]) == F.col(found_key)) & docs["doc_id"].eqNullSafe(F.col(found_id))
     return docs.join(found, same, "left_anti")

@@ -37,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleaner.llm.columns import free_name
 from gleaner.llm.components import connected_components
 from gleaner.llm.words import shingle_sets
 from gleaner.sources.storage import new_run_folder, write_stage
@@ -371,8 +372,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     the smallest doc_id (repeated rows of it count as one).  Documents without words all stay."""
     found = near_duplicates(docs).where("component IS NOT NULL")
     keep = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("kept"))
-    keep = keep.select(F.col("kept.doc_id").alias("_id"), F.col("kept.text_key").alias("_key"))
+    key, kept_id, kept_key = (free_name(docs, name) for name in ("text_key", "kept_id", "kept_key"))
+    keep = keep.select(F.col("kept.doc_id").alias(kept_id), F.col("kept.text_key").alias(kept_key))
     worded = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
-    keyed = docs.where(worded).withColumn("_key", F.xxhash64("text"))
-    kept = keyed.join(keep.withColumnRenamed("_key", "_kept"), (F.col("_key") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_key"]).drop("_key").union(docs.where(~worded))
+    keyed = docs.where(worded).withColumn(key, F.xxhash64("text"))
+    kept = keyed.join(keep, (F.col(key) == F.col(kept_key)) & F.col("doc_id").eqNullSafe(F.col(kept_id)), "left_semi")
+    return kept.dropDuplicates(["doc_id", key]).drop(key).union(docs.where(~worded))

@@ -17,12 +17,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleaner.llm.columns import free_name
 from gleaner.sources.storage import new_run_folder, write_stage
 
 MOST_COPIES = 3
 _BINS = 4096
 #: A plan for no more sources than this is sent to every task, which saves a shuffle of the texts.
 _FEW_SOURCES = 20_000
+#: Beyond it, the documents of one source are joined in this many parts, since a source may hold much of the corpus.
+_PARTS = 256
 _PLAN = "source string, source_size long, target double, whole long, cut long"
 
 
@@ -110,17 +113,25 @@ def mixing_plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFr
         cut[r["of"]] += r["bin"] + 1
     rows = [(s, sizes[s], targets[s], whole.get(s, 0), cut.get(s, 0)) for s in sizes]
     plan = spark.createDataFrame(rows, _PLAN)
-    return F.broadcast(plan) if len(rows) <= _FEW_SOURCES else plan
+    return plan
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` with a struct ``mix``: ``size, source_size, target, copies``."""
-    plan = plan.select(F.struct("*").alias("_plan"))
-    joined = docs.join(plan, docs["source"].cast("string").eqNullSafe(F.col("_plan.source")))
-    more = (draw(F.col("doc_id"), F.col("text")) < F.col("_plan.cut")).cast("long")
-    copies = F.least(F.col("_plan.whole") + more, F.lit(MOST_COPIES))
-    mix = F.struct(text_size(F.col("text")).alias("size"), F.col("_plan.source_size").alias("source_size"), F.col("_plan.target").alias("target"), copies.alias("copies"))
-    return joined.withColumn("mix", mix).drop("_plan")
+    """``docs`` with a struct ``mix``: ``size, source_size, target, copies``.
+
+    A column named ``mix`` is replaced; all others stay.
+    """
+    own, part = free_name(docs, "plan"), free_name(docs, "part")
+    same = docs["source"].cast("string").eqNullSafe(F.col(own)["source"])
+    if plan.count() <= _FEW_SOURCES:
+        joined = docs.join(F.broadcast(plan.select(F.struct("*").alias(own))), same)
+    else:
+        parts = plan.select(F.struct("*").alias(own), F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias(part))
+        joined = docs.join(parts, same & (F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(_PARTS)) == F.col(part))).drop(part)
+    p = F.col(own)
+    copies = F.least(p["whole"] + (draw(F.col("doc_id"), F.col("text")) < p["cut"]).cast("long"), F.lit(MOST_COPIES))
+    mix = F.struct(text_size(F.col("text")).alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"), copies.alias("copies"))
+    return joined.withColumn("mix", mix).drop(own)
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
@@ -128,6 +139,6 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
 
     Documents of sources without words are left out.
     """
-    counted = with_copies(docs.select("*", F.lit(0).alias("_copy")), mixing_plan(docs, weights))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     times = F.expr("CASE WHEN mix.copies > 0 THEN sequence(1L, mix.copies) END")
-    return counted.withColumn("_copy", F.explode(times)).select(*docs.columns)
+    return with_copies(rows, mixing_plan(docs, weights)).select("row", F.explode(times)).select("row.*")

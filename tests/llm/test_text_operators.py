@@ -3,6 +3,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gleaner.llm import decontaminate, id_coder, language, licenses, mixing, personal_data, quality_classifier, quality_rules, queries, token_counts, token_store
+from gleaner.llm import decontaminate, id_coder, jaccard_join, language, licenses, mixing, personal_data, quality_classifier, quality_rules, queries, token_counts, token_store
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -168,7 +169,7 @@ def test_targets_stop_at_three_times_the_size():
     assert mixing.weighted_targets({}) == {} and mixing.weighted_targets({"a": 0}) == {"a": 0}
 
 
-def test_mix_meets_its_targets(spark):
+def test_mix_meets_its_targets(spark, monkeypatch):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 50), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(600)]
     docs = spark.createDataFrame(rows + [(900, None, "a"), (901, None, "empty"), rows[0]], "doc_id long, text string, source string")
@@ -181,12 +182,27 @@ def test_mix_meets_its_targets(spark):
     mix = mixing.mixed(docs)
     assert mix.columns == docs.columns
     assert mix.count() == sum(r.copies for r in found)
+    monkeypatch.setattr(mixing, "_FEW_SOURCES", 0)
+    assert Counter(mixing.with_copies(docs, plan).select("source", "mix.*").collect()) == Counter(found)
 
 
-@pytest.mark.parametrize("ids", [[], [5], [0] * 20000, [65535] * 8192, "random", "text"])
+def test_columns_with_working_names_stay(spark):
+    # Made-up columns with the names that the operators use on the way.
+    texts = [f"{w} b c d e f g" for w in "aaxyz"]
+    docs = docs_of(spark, texts).withColumn("source", F.lit("s"))
+    for name in ("mix", "plan", "part", "row", "copies", "text_key", "kept_id", "kept_key", "found_id", "found_key", "_key", "_plan", "component"):
+        docs = docs.withColumn(name, F.lit(name))
+    benchmark = spark.createDataFrame([(1, "x b c d e f g")], "item_id long, text string")
+    for found, ids in ((mixing.mixed(docs), {1, 2, 3, 4, 5}), (jaccard_join.one_of_each(docs), {1, 3, 4, 5}), (decontaminate.without_benchmark(docs, benchmark), {1, 2, 4, 5})):
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert {r.doc_id for r in rows} == ids and all(r.mix == "mix" and r._plan == "_plan" and r.kept_key == "kept_key" for r in rows)
+
+
+@pytest.mark.parametrize("ids", [[], [5], [0] * 20000, [65535] * 8192, "random", "text", [65536], [2**32 - 1, 0] * 9000, "wide"])
 def test_id_coder_round_trip(ids):
     rng = np.random.default_rng(1)
-    ids = {"random": rng.integers(0, 65536, 30000), "text": rng.zipf(1.3, 50000) % 65536}.get(ids, ids) if isinstance(ids, str) else ids
+    ids = {"random": rng.integers(0, 65536, 30000), "wide": rng.zipf(1.2, 50000) % 200_000, "text": rng.zipf(1.3, 50000) % 65536}.get(ids, ids) if isinstance(ids, str) else ids
     ids = np.array(ids, np.uint32)
     chunk = id_coder.encode_ids(ids)
     assert (id_coder.decode_ids(chunk) == ids).all()
@@ -259,6 +275,11 @@ def test_related_licences_keep_their_own_labels():
     assert not automaton.scan(licenses.NOTICES["gpl-3"][0].replace("version 3", "version 9"))["spans"]
 
 
+def test_phrases_of_any_length_are_found():
+    automaton = licenses.LicenseAutomaton({"isc license": "isc", "unlicense": "none"})
+    assert automaton.scan("zz ISC license zz unlicense")["places"] == [(1, "isc"), (4, "none")]
+
+
 def plain_spans(text):
     """The same forms as single patterns, tried from left to right."""
     found = [(*m.span(), 0) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
@@ -292,6 +313,34 @@ def test_patterns_reveal_unknown_identifiers(spark):
     assert not any(rows[i].found or rows[i].known for i in range(15, 19))
 
 
+def test_long_texts_take_time_in_proportion(spark):
+    # All addresses and numbers are made up for this test.
+    texts = ["é " + " ".join(f"my contact address ann{i}@mail.example or contact address id-{70000 + i}" for i in range(n)) for n in (3, 60_000)]
+    start = time.monotonic()
+    rows = {r.doc_id: r for r in personal_data.personal_data(docs_of(spark, texts)).collect()}
+    assert time.monotonic() - start < 100  # reading on from the start of the text for each hit takes many times as long
+    for i, text in enumerate(texts, 1):
+        assert len(rows[i].known) == len(rows[i].found) == text.count("id-")
+        assert all(text[s.start : s.end].startswith("id-") for s in rows[i].found[-3:])
+
+
+def test_nine_of_ten_identifiers_of_unknown_form_are_found(spark):
+    # All people and numbers are made up for this test.
+    rng = random.Random(12)
+    forms = [lambda i: f"ann{i}@mail.example", lambda i: f"+49 30 {5550000 + i}", lambda i: f"10.0.{i % 250}.7"]
+    unknown = [lambda i: f"KD-{40000 + i}", lambda i: f"{i:04d}/77-{i:04d}", lambda i: f"ref{123456 + i}x"]
+    asked = ["write to me at", "you can reach", "his account was", "registered under number"]
+    texts, planted = [], {}
+    for i in range(400):
+        value = rng.choice(unknown if i % 4 == 0 else forms)(i)
+        texts.append(f"{prose(rng, 8)} {rng.choice(asked)} {value} {prose(rng, 8)}")
+        if i % 4 == 0:
+            planted[i + 1] = value
+    rows = personal_data.personal_data(docs_of(spark, texts)).collect()
+    found = {(r.doc_id, texts[r.doc_id - 1][s.start : s.end]) for r in rows for s in r.found}
+    assert len(found & set(planted.items())) >= 0.9 * len(planted) and len(found - set(planted.items())) <= 4
+
+
 def test_patterns_may_be_any_number_and_stay_a_table(spark):
     # All people and numbers are made up for this test.
     texts = [f"w{i // 4} contact {f'ann{i}@mail.example' if i % 4 else f'id-{77000 + i}'}" for i in range(40)]
