@@ -23,6 +23,8 @@ from gleaner.operators.searches import valid_searches
 from gleaner.plans.frames import harvest_frames
 from gleaner.plans.job import HarvestJob, Interrupted
 from gleaner.queries.shape import shaped
+from gleaner.sources import packs
+from gleaner.sources.packs import PACK_BYTES
 from gleaner.sources.recorder import REQUEST_KEYS, compact
 from gleaner.sources.sink import read_back
 from gleaner.sources.storage import new_run_folder, read_stage, write_stage
@@ -350,6 +352,13 @@ def file_origins(spark: SparkSession, root: str):
     return write_stage(origins, f"{result.location}/origins")
 
 
+def pack_files(spark: SparkSession, root: str, pack_bytes: int = PACK_BYTES):
+    """Copy the harvest's files into few large containers; returns the index that says where each lies."""
+    result = run_harvest(spark, load_inputs(spark, root), new_run_folder(spark, "pack_files"))
+    index = packs.pack_files(result.files, f"{result.location}/storage", f"{result.location}/packed", pack_bytes)
+    return shaped(index, "dest_path string, pack string, start_at bigint, n_bytes bigint, sha256 string")
+
+
 def compact_responses(spark: SparkSession, root: str, target: str | None = None):
     """Write the response tables with only the answers that count (under
     ``target``, a new run folder by default), so that replays read less and
