@@ -26,12 +26,16 @@ _CACHED_WORDS = 500_000
 def vocabulary(model_file: str) -> list[tuple[str, float]]:
     """The pieces of a sentencepiece model with unigram scores.
 
-    The pieces are in order of frequency, so a piece's log-probability follows from its
-    rank by Zipf's law; a model's own merge ranks are no probabilities.
+    A unigram model has log-probabilities of its own.  Other models have merge
+    ranks, which are whole numbers; their pieces are in order of frequency, so a
+    piece's log-probability follows from its rank by Zipf's law.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    scores = [model.get_score(i) for i in range(len(model))]
+    if any(score % 1 for score in scores):
+        return [(model.id_to_piece(i), score) for i, score in enumerate(scores)]
     total = math.log(sum(1 / (rank + 1) for rank in range(len(model))))
     return [(model.id_to_piece(i), -math.log(i + 1) - total) for i in range(len(model))]
 

@@ -372,6 +372,30 @@ def test_token_counts_equal_the_unigram_tokenizer(spark, tokenizer_dir):
             assert found[i] == len(tokenizer.encode(text or "", add_special_tokens=False).ids), text
 
 
+def test_a_unigram_model_keeps_its_own_scores(monkeypatch):
+    import sentencepiece
+
+    class Model:
+        """Stands in for a unigram model, made up for this test."""
+
+        pieces = [("<unk>", 0.0), ("a", -1.25), ("b", -2.0)]
+
+        def __init__(self, model_file):
+            assert model_file == "made-up.model"
+
+        def __len__(self):
+            return len(self.pieces)
+
+        def id_to_piece(self, i):
+            return self.pieces[i][0]
+
+        def get_score(self, i):
+            return self.pieces[i][1]
+
+    monkeypatch.setattr(sentencepiece, "SentencePieceProcessor", Model)
+    assert token_counts.vocabulary("made-up.model") == Model.pieces
+
+
 def test_quality_classifier_on_unseen_documents(spark):
     rng = random.Random(10)
     texts = [prose(rng, 60) if i % 3 else prose(rng, 60).replace(" ", "%% ") for i in range(300)] + [None, ""]
