@@ -9,30 +9,46 @@ reaches will do.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleaner.llm.id_coder import decode_ids, encode_ids
+from gleaner.llm.words import utf8
 
-#: Ids in a chunk, unless a single document has more.
+#: Ids in a chunk, more or less: a chunk ends with a group of texts that are encoded together.
 CHUNK_IDS = 1 << 23
-#: Longer texts are encoded in parts: the tokenizer needs many times a text's size.
+#: Bytes of texts encoded together, unless a single text has more.
+_GROUP = 1 << 23
+#: Characters of new words given to the tokenizer at once: it needs many times a text's size.
 _PART = 1 << 18
-#: A space between a character that is no white space and a Latin letter always starts a new token, so texts can be cut there.
-_CUT = re.compile(r"(?<=\S)(?= [A-Za-zÀ-ÖØ-öø-ÿ])")
+#: When an encoder knows more pieces than this, it keeps those that came up again.
+_REMEMBERED = 1 << 19
+#: ASCII letters and digits, other visible signs, and white space.
+_KIND = np.zeros(256, np.int8)
+_KIND[[*range(0x21, 0x7F)]] = 2
+_KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+_KIND[[0x0A, 0x20]] = 3
+_PLAIN = r"^[ \n]\p{L}+$"
 
 
 class TextEncoder:
-    """Ids of texts under a byte-level BPE tokenizer file, as little-endian 32-bit integers."""
+    """Ids of texts under a byte-level BPE tokenizer file, as little-endian 32-bit integers.
+
+    Such a tokenizer never joins a letter or digit with a sign or space after it, nor a sign with a space
+    after it.  Texts are cut there, and each different piece is encoded once.  Tokenizers with other rules
+    get whole texts.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int = 0):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -40,24 +56,104 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.end = np.array([end_id], "<u4").tobytes()
+        rules = json.loads(self.tokenizer.to_str())
+        before = rules["pre_tokenizer"] or {}
+        self.cuts = (
+            before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"]
+            and not rules["normalizer"] and rules["model"]["type"] == "BPE" and all(t["special"] for t in rules["added_tokens"])
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.bytes_of[list(vocabulary.values())] = [len(t) for t in vocabulary]  # one character stands for each byte
+        # Piece 0 is the end of a text.
+        self.known, self.uses = pa.array([None], pa.large_binary()), np.array([2])
+        self.ids, self.counts = np.array([end_id], np.uint32), np.array([1])
+
+    def _forget(self) -> None:
+        keep = self.uses > 1
+        if keep.sum() > _REMEMBERED // 2:
+            keep[1:] = False
+        self.known, self.ids = self.known.filter(pa.array(keep)), self.ids[np.repeat(keep, self.counts)]
+        self.uses, self.counts = self.uses[keep], self.counts[keep]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(array("I", e.ids), np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.LargeBinaryArray) -> None:
+        """Encode new pieces and remember them."""
+        texts = pieces.cast(pa.large_string())
+        plain = pc.match_substring_regex(texts, _PLAIN) if self.cuts else pa.array([False] * len(texts))
+        # A space or line end with letters after it stays apart from the next one in one text.
+        joined, others = texts.filter(plain), texts.filter(pc.invert(plain))
+        ids, counts = [], []
+        ends = np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64)
+        at = done = 0
+        while at < len(joined):
+            stop = max(at + 1, int(np.searchsorted(ends, done + _PART, "right")))
+            found = self._encode(["".join(joined.slice(at, stop - at).to_pylist())])[0]
+            after = np.searchsorted(np.cumsum(self.bytes_of[found]), ends[at:stop] - done, "right")
+            ids.append(found)
+            counts.append(np.diff(after, prepend=0))
+            at, done = stop, int(ends[stop - 1])
+        alone = self._encode(others.to_pylist())
+        self.known = pa.concat_arrays([self.known, joined.cast(pa.large_binary()), others.cast(pa.large_binary())])
+        self.ids = np.concatenate([self.ids, *ids, *alone])
+        self.counts = np.concatenate([self.counts, *counts, np.array([len(i) for i in alone], np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has.  The end id follows each text; a null text is empty."""
+        if not len(texts):
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
+        data, offsets = utf8(texts)
+        ends = offsets[1:] - 1
+        cut = np.zeros(len(data) + 1, bool)
+        if self.cuts:
+            kind = _KIND[data]
+            before, after = kind[:-1], kind[1:]
+            cut[1:-1] = (after > before) & (before > 0)
+        cut[offsets] = cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        if len(self.known) > _REMEMBERED:
+            self._forget()
+        different = pieces.dictionary
+        new = different.filter(pc.is_null(pc.index_in(different, value_set=self.known)))
+        if len(new):
+            self._learn(new)
+        places = pc.index_in(different, value_set=self.known).to_numpy()
+        self.uses[places] += 1
+        piece = places[pieces.indices.to_numpy()]
+        last = np.searchsorted(cuts, ends)
+        piece[last] = 0
+        counts = self.counts[piece]
+        stops = np.cumsum(counts)
+        first = (np.cumsum(self.counts) - self.counts)[piece]
+        ids = self.ids[np.repeat(first - (stops - counts), counts) + np.arange(stops[-1])]
+        return ids, np.diff(stops[last], prepend=0)
 
     def __call__(self, text: str) -> bytes:
         """The ids of a text, the end id last."""
-        ids, at = [], 0
-        while at < len(text):
-            cut = _CUT.search(text, at + _PART) if len(text) > at + _PART else None
-            end = cut.start() if cut else len(text)
-            part = self.tokenizer.encode_batch_fast([text[at:end]], add_special_tokens=False)[0].ids
-            ids.append(array("I", part).tobytes())
-            at = end
-        return b"".join([*ids, self.end])
+        return self.encode(pa.array([text]))[0].astype("<u4").tobytes()
+
+
+@lru_cache(1)
+def _encoder(tokenizer_file: str, end_id: int, changed: int) -> TextEncoder:
+    """Tasks that run in one process after each other share what they remember."""
+    return TextEncoder(tokenizer_file, end_id)
+
+
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // _GROUP
+    starts = [0, *(1 + np.flatnonzero(np.diff(group))).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
 
 
 def _write(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]):
-        encode, part, number = TextEncoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
-        doc_ids, ids, size = [], [], 0
+        encoder, part, number = _encoder(tokenizer_file, end_id, os.stat(tokenizer_file).st_mtime_ns), TaskContext.get().partitionId(), 0
+        doc_ids, lengths, ids, size = [], [], [], 0
 
         def chunk():
             return pa.record_batch(
@@ -65,19 +161,21 @@ def _write(tokenizer_file: str, end_id: int):
                     "part": pa.array([part], pa.int64()),
                     "number": pa.array([number], pa.int64()),
                     "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                    "lengths": pa.array([[len(i) // 4 for i in ids]], pa.list_(pa.int64())),
-                    "ids": pa.array([encode_ids(np.frombuffer(b"".join(ids), "<u4"))], pa.binary()),
+                    "lengths": pa.array([lengths], pa.list_(pa.int64())),
+                    "ids": pa.array([encode_ids(np.concatenate(ids))], pa.binary()),
                 }
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                ids.append(encode(text.as_py()))
-                size += len(ids[-1]) // 4
+            for group in _groups(batch):
+                found, counts = encoder.encode(group.column("text"))
+                doc_ids += group.column("doc_id").to_pylist()
+                lengths += counts.tolist()
+                ids.append(found)
+                size += len(found)
                 if size >= CHUNK_IDS:
                     yield chunk()
-                    doc_ids, ids, size, number = [], [], 0, number + 1
+                    doc_ids, lengths, ids, size, number = [], [], [], 0, number + 1
         if ids:
             yield chunk()
 

@@ -241,6 +241,28 @@ def test_long_texts_are_encoded_in_parts(tokenizer_dir, monkeypatch):
     assert [encode(t) for t in texts] == whole
 
 
+def test_repeated_words_are_encoded_once(tokenizer_dir, monkeypatch):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    tokenizer.encode_special_tokens = True
+    encoder = token_store.TextEncoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    given, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    rng = random.Random(4)
+    signs = [*"ab'stSL  \n\n\t\r.,!1९ é 　世ß\u0085\u001c-<|", "<|endoftext|>", "'ll", " the", "\r\n"]
+    texts = [None, "", *("".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(3000)), "the cat, and the dog. " * 5000]
+    for _ in range(2):
+        ids, lengths = encoder.encode(pa.array(texts))
+        expected = [[*e.ids, 0] for e in tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+        assert lengths.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+    assert sum(map(len, given)) < sum(len(t or "") for t in texts) / 2
+    monkeypatch.setattr(token_store, "_REMEMBERED", 100)
+    for _ in range(2):
+        again, _ = encoder.encode(pa.array(texts))
+        assert (again == ids).all()
+
+
 def test_licences(spark):
     rng = random.Random(6)
     notice = licenses.NOTICES["gpl-3"][0]
