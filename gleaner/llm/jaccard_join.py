@@ -15,7 +15,8 @@ groups: it skips a pair only when both are known to be in one group.
    joins the groups of its leaders.  Large groups are cut into blocks.  Short
    parity maps of the sets bound how much two sets can share; nodes without
    any possible partner in their groups leave before whole sets are moved.
-4. Inside a block a T-occurrence search runs over inverted lists (DivideSkip):
+4. Inside a block the parity maps tell again which nodes may link to one they are
+   not yet grouped with; for these a T-occurrence search runs over inverted lists (DivideSkip):
    short lists are merged with a heap, long ones are only probed for the
    candidates found, and those that reach the required overlap are linked.
 5. Groups cut into blocks get a second search for nodes outside
@@ -78,6 +79,12 @@ def parity_map(items: np.ndarray) -> bytes:
     return np.packbits(np.bincount((items >> np.uint64(40)).astype(np.int64) & (MAP_BITS - 1), minlength=MAP_BITS).astype(np.uint8) & 1).tobytes()
 
 
+def may_link(maps: np.ndarray, sizes: np.ndarray, i: int) -> np.ndarray:
+    """Which sets, by their parity maps (a row of 64-bit words each) and sizes, may link to set ``i``; False is certain."""
+    apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
+    return (9 * apart <= sizes + sizes[i]) & (5 * np.minimum(sizes, sizes[i]) >= 4 * np.maximum(sizes, sizes[i]))
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, _TEXTS):
@@ -177,9 +184,7 @@ def _with_partner(batches):
         sizes = np.array([r[1] for r in rows])
         maps = np.frombuffer(b"".join(r[2] for r in rows), np.uint64).reshape(len(rows), -1)
         for i, (node, _, _) in enumerate(rows):
-            apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
-            fits = (9 * apart <= sizes + sizes[i]) & (5 * np.minimum(sizes, sizes[i]) >= 4 * np.maximum(sizes, sizes[i]))
-            if fits.sum() > 1:
+            if may_link(maps, sizes, i).sum() > 1:
                 yield node
 
     key, rows = None, []
@@ -239,8 +244,12 @@ def search_links(sets: list[np.ndarray], group: list[int], n_queries: int | None
     owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[np.argsort(slots, kind="stable")]
     sizes = np.bincount(slots, minlength=len(items))
     ends = np.cumsum(sizes)
-    starts = np.cumsum([0, *map(len, sets)])
+    lengths = np.array([len(s) for s in sets])
+    starts = np.cumsum([0, *lengths])
+    maps = np.frombuffer(b"".join(map(parity_map, sets)), np.uint64).reshape(len(sets), -1)
     for q in queries:
+        if not any(top(group[c]) != top(group[q]) for c in np.flatnonzero(may_link(maps, lengths, q)).tolist()):
+            continue
         own = slots[starts[q] : starts[q + 1]]
         own = own[sizes[own] > 1]
         least = needed(len(sets[q]))
@@ -292,7 +301,9 @@ def _search(batches):
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Search ``members`` (leader, part, block, node, component, asks) with their sets."""
     keys = ["leader", "part", "block"]
-    rows = members.join(sets, "node").repartition(*keys).sortWithinPartitions(*keys)
+    # A search takes far longer than the size of its rows tells, so the number of tasks is fixed: Spark would merge small ones.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = members.join(sets, "node").repartition(tasks, *keys).sortWithinPartitions(*keys)
     return rows.mapInArrow(_search, "a long, b long")
 
 

@@ -101,3 +101,13 @@ def test_words_hash_alike_wherever_they_stand(monkeypatch):
     monkeypatch.setattr(words, "PIECE", 7)
     assert (hashed_words(texts)[0] == whole).all()
     assert [len(s) for s in shingle_sets(texts)] == [1, 0, 1, 1, 1]
+
+
+def test_sets_alike_but_not_enough_are_not_searched(monkeypatch):
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**63, 160, dtype=np.uint64)
+    sets = [np.sort(rng.choice(pool, 110, replace=False)) for _ in range(200)]
+    merged, merge = [], jaccard_join.heapq.merge
+    monkeypatch.setattr(jaccard_join.heapq, "merge", lambda *lists: merged.append(1) or merge(*lists))
+    assert jaccard_join.search_links(sets, list(range(200))) == [] and not merged
+    assert jaccard_join.search_links([*sets, sets[7][:-1]], list(range(201))) == [(7, 200)] and len(merged) < 3
