@@ -8,8 +8,10 @@ import json
 
 import pytest
 
+from gleaner.operators.items import explode_pages
 from gleaner.operators.pages import (
     cut_fetched_pages,
+    decode_pages,
     next_round_pages,
     plan_pages,
     requested_pages,
@@ -85,6 +87,33 @@ def test_page_states(spark):
     assert got == want
 
 
+def test_page_states_of_odd_items(spark):
+    kinds = {
+        "[null]": "last", "[[]]": "last", "[]": "empty", "{}": "empty", "null": "empty", "0": "empty", "-0.0": "empty",
+        '""': "empty", '{"0": 1}': "malformed", '"0"': "malformed", "0.5": "malformed", "-1": "malformed", "true": "malformed",
+    }
+    bodies = {f'{{"status": "OK", "data": {{"total_count": 1, "items": {items}}}}}': state for items, state in kinds.items()}
+    bodies |= {f'{{"status": "OK", "data": {data}}}': "malformed" for data in ("null", "[]", "[1]", '"x"')}
+    bodies |= {'{"status": "OK"}': "empty", '{"status": "OK", "data": {}}': "empty"}
+    pages = spark.createDataFrame([(b,) for b in bodies], "body string").selectExpr(
+        "body", "true as responded", "200 as http_status", "0L as page_start", "10 as per_page"
+    )
+    assert {r["body"]: r["page_state"] for r in decode_pages(pages, keep_body=True).select("body", "page_state").collect()} == bodies
+
+
+def test_hits_are_taken_apart_once(spark):
+    item = """parse_json(concat('{"name": "', id, '", "file_id": 7, "canDownloadFile": 1}'))"""
+    pages = spark.range(2).selectExpr(
+        "'q' as query_id", "id as page_start", "'b' as base_url", "'o' as out_dir", "true as kept", f"array({item}, parse_json('[1]')) as items"
+    )
+    hits = explode_pages(pages)
+    plan = hits._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("variant_get(_hit") == 1
+    found = {(r["page_start"], r["pos"]): (r["is_object"], r["name"], r["file_id"], r["url"], r["can_download"]) for r in hits.collect()}
+    odd = (False, None, None, None, False)
+    assert found == {(0, 0): (True, "0", "7", None, True), (0, 1): odd, (1, 0): (True, "1", "7", None, True), (1, 1): odd}
+
+
 def test_latest_attempt_wins_and_late_rows(spark):
     searches = _searches(spark, [_search("q")])
     rows = [

@@ -71,6 +71,14 @@ def test_stored_bodies_are_copied_whole(spark, scratch_dir):
     assert {r["action"] for r in write_files(placed, root).collect()} == {"unchanged", "set_aside"}
 
 
+def test_a_folder_is_made_once(tmp_path, monkeypatch):
+    made, makedirs = [], os.makedirs
+    monkeypatch.setattr(os, "makedirs", lambda path, **options: (made.append(path), makedirs(path, **options)))
+    for name in ("a", "b", "c"):
+        assert store_file(str(tmp_path / "d" / name), b"abc")[2] == "written"
+    assert made == [str(tmp_path / "d")]
+
+
 def test_local_write_is_idempotent(tmp_path):
     target = str(tmp_path / "d" / "f.qdpx")
     assert store_file(target, b"abc")[2] == "written"
