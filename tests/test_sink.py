@@ -71,6 +71,20 @@ def test_stored_bodies_are_copied_whole(spark, scratch_dir):
     assert {r["action"] for r in write_files(placed, root).collect()} == {"unchanged", "set_aside"}
 
 
+def test_small_bodies_share_a_file(spark, scratch_dir):
+    rows = [("out/a", b"first"), ("out/none", None), ("out/b", os.urandom(1000) * 3000), ("out/c", b"last")]
+    files = spark.createDataFrame(rows, "dest_path string, content binary").coalesce(1)
+    placed = bodies.store_contents(files, os.path.join(scratch_dir, "bodies#1"), shared=True).checkpoint()
+    assert len({r["stored_at"].rpartition("#")[0] for r in placed.collect()}) == 1
+    root = os.path.join(scratch_dir, "store")
+    manifest = {r["dest_path"]: r for r in write_files(placed, root).collect()}
+    read = {r["dest_path"]: r["content"] for r in bodies.with_contents(placed).collect()}
+    for path, content in rows:
+        with open(os.path.join(root, manifest[path]["stored_path"]), "rb") as handle:
+            assert handle.read() == read[path] == (content or b"")
+        assert manifest[path]["sha256"] == hashlib.sha256(content or b"").hexdigest()
+
+
 def test_a_folder_is_made_once(tmp_path, monkeypatch):
     made, makedirs = [], os.makedirs
     monkeypatch.setattr(os, "makedirs", lambda path, **options: (made.append(path), makedirs(path, **options)))
