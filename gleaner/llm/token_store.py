@@ -39,7 +39,10 @@ _KIND = np.zeros(256, np.int8)
 _KIND[[*range(0x21, 0x7F)]] = 2
 _KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
 _KIND[[0x0A, 0x20]] = 3
-_PLAIN = r"^[ \n]\p{L}+$"
+# Last bytes of other characters count as signs, except those in which some white space ends.
+_KIND[[b for b in range(0x8B, 0xC0) if b not in (0x8E, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)]] = 2
+#: Pieces that begin with white space or a visible sign, and end with a visible one.
+_CLOSED = r"(?s)^[ \n]*[\p{L}\p{M}\p{N}\p{P}\p{S}](.*[\p{L}\p{M}\p{N}\p{P}\p{S}])?$"
 
 
 class TextEncoder:
@@ -82,9 +85,13 @@ class TextEncoder:
     def _learn(self, pieces: pa.LargeBinaryArray) -> None:
         """Encode new pieces and remember them."""
         texts = pieces.cast(pa.large_string())
-        plain = pc.match_substring_regex(texts, _PLAIN) if self.cuts else pa.array([False] * len(texts))
-        # A space or line end with letters after it stays apart from the next one in one text.
-        joined, others = texts.filter(plain), texts.filter(pc.invert(plain))
+        closed = pc.match_substring_regex(texts, _CLOSED) if self.cuts else pa.array([False] * len(texts))
+        # White space after a visible sign always begins something new, so such pieces stay apart in one text.
+        # Those without any in front get a line end, whose id is taken away again.
+        known, others = texts.filter(closed), texts.filter(pc.invert(closed))
+        bare = pc.match_substring_regex(known, r"^[^ \n]")
+        joined = pc.binary_join_element_wise(pc.if_else(bare, "\n", "").cast(pa.large_string()), known, pa.scalar("", pa.large_string()))
+        bare = bare.to_numpy(zero_copy_only=False)
         ids, counts = [], []
         ends = np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64)
         at = done = 0
@@ -92,11 +99,11 @@ class TextEncoder:
             stop = max(at + 1, int(np.searchsorted(ends, done + _PART, "right")))
             found = self._encode(["".join(joined.slice(at, stop - at).to_pylist())])[0]
             after = np.searchsorted(np.cumsum(self.bytes_of[found]), ends[at:stop] - done, "right")
-            ids.append(found)
-            counts.append(np.diff(after, prepend=0))
+            ids.append(np.delete(found, np.concatenate([[0], after[:-1]])[bare[at:stop]]))
+            counts.append(np.diff(after, prepend=0) - bare[at:stop])
             at, done = stop, int(ends[stop - 1])
         alone = self._encode(others.to_pylist())
-        self.known = pa.concat_arrays([self.known, joined.cast(pa.large_binary()), others.cast(pa.large_binary())])
+        self.known = pa.concat_arrays([self.known, known.cast(pa.large_binary()), others.cast(pa.large_binary())])
         self.ids = np.concatenate([self.ids, *ids, *alone])
         self.counts = np.concatenate([self.counts, *counts, np.array([len(i) for i in alone], np.int64)])
         self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])

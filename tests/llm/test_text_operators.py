@@ -241,6 +241,20 @@ def test_long_texts_are_encoded_in_parts(tokenizer_dir, monkeypatch):
     assert [encode(t) for t in texts] == whole
 
 
+def test_words_of_any_script_are_encoded_once_and_together(tokenizer_dir, monkeypatch):
+    encoder = token_store.TextEncoder(f"{tokenizer_dir}/byte_bpe_50k.json")
+    given, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: given.extend(texts) or encode(texts))
+    words = ["мир", "дом", "été", "'ll", "(a)", "x\u3000", "\u2003 y", "12", "\n\n", "\u00a0", "語", "<|endoftext|>"]
+    texts = [sep.join(words[i:] + words[:i]) for i in range(len(words)) for sep in (" ", "", "\n", " , ")]
+    ids, counts = encoder.encode(pa.array(texts + [" мир дом" * 5000]))
+    expected = [e.ids for e in encoder.tokenizer.encode_batch(texts + [" мир дом" * 5000], add_special_tokens=False)]
+    assert [part[:-1].tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+    given.clear()
+    encoder.encode(pa.array([" кот, пёс; кот, (сад)" * 1000]))
+    assert len(given) == 1 and len(given[0]) < 40
+
+
 def test_repeated_words_are_encoded_once(tokenizer_dir, monkeypatch):
     from tokenizers import Tokenizer
 
