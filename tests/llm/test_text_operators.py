@@ -146,6 +146,19 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert {(1, 1), (2, 1), (3, 1), (4, 1), (5, 2), (6, 2)} <= found and all(i < 7 for i, _ in found)
 
 
+def test_windows_are_filtered_as_rows(spark, monkeypatch, capsys):
+    stages = {}
+    write = decontaminate.write_stage
+    monkeypatch.setattr(decontaminate, "write_stage", lambda df, path: write(stages.setdefault(path.rsplit("/", 1)[1], df), path))
+    text = "some words that stand in a row and make two windows"
+    benchmark = spark.createDataFrame([(1, text), (2, "only three words")], "item_id long, text string")
+    found = decontaminate.benchmark_matches(docs_of(spark, [text, "here are only three words"]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+    capsys.readouterr()
+    stages["candidates"].explain()
+    assert any("Filter" in line and "getbit" in line for line in capsys.readouterr().out.splitlines())
+
+
 def test_benchmark_items_without_a_template_are_found(spark):
     items = ["What is the capital of France?", "12 + 7 = 19, 8 + 5 = 13, 4 + 9 = 13, 6 + 6 = 12", "水的沸点是多少度", "富士山"]
     rng = random.Random(4)
