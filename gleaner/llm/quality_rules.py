@@ -12,6 +12,7 @@ No document has a say in its own score: texts fall into two halves by their
 hash, and each half is scored with the counts of the other.  A run that the
 other half lacks takes the ratio of those seen there once.
 
+The runs of a text become rows, so Spark compiles all that is done to each.
 The ratios stay in a table; only the most frequent ones also go to every task,
 which spares most of the join.
 """
@@ -23,10 +24,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleaner.llm.columns import constant_array, free_name, let, window_hashes, words
+from gleaner.llm.columns import free_name, let, window_hashes, words
 from gleaner.sources.storage import new_run_folder, write_stage
 
-#: Places for ratios that every task holds; each takes the most frequent of its n-grams, the others are joined.
+#: Ratios that every task holds, those of the most frequent n-grams; the others are joined.
 FREQUENT = 1 << 16
 #: Ratios are whole multiples of one in so many, so sums do not depend on their order.
 SCALE = 10_000
@@ -35,7 +36,7 @@ LEAST_RATIO = -0.25
 #: Characters in an n-gram.
 SIZE = 4
 _PIECE = 1 << 18
-_SIGN = r"[^ \t-\r]"
+_SIGN = r"\S"  # all but the six white space characters of ASCII
 
 
 def _repeated_words(all_words: Column, size: int = 5) -> Column:
@@ -89,10 +90,13 @@ def _pieces(text: Column) -> Column:
     return F.when(F.length(text) <= _PIECE, F.array(text)).otherwise(cut)
 
 
-def ngrams(piece: Column) -> Column:
-    """The hashes of all runs of ``SIZE`` characters inside words, and of the words that are shorter."""
-    whole = f"(?<!{_SIGN}){_SIGN}{{1,{SIZE - 1}}}(?!{_SIGN})"
-    return F.transform(F.regexp_extract_all(piece, F.lit(f"(?=({_SIGN}{{{SIZE}}}|{whole}))"), F.lit(1)), lambda g: F.xxhash64(g))
+def ngrams(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` and ``gram``, the hash of a run of ``SIZE`` characters inside a word, or of a shorter word: a row for each in the texts of ``docs``."""
+    runs = f"(?=({_SIGN * SIZE}|(?<!{_SIGN}){_SIGN}{{1,{SIZE - 1}}}(?!{_SIGN})))"
+    pieces = docs.select(*columns, F.explode(_pieces(F.col("text"))).alias("piece"))
+    kept = [c for c in pieces.columns if c != "piece"]
+    found = pieces.select(*kept, F.explode(F.regexp_extract_all("piece", F.lit(runs), F.lit(1))).alias("run"))
+    return found.select(*kept, F.xxhash64("run").alias("gram"))
 
 
 def half(text: Column) -> Column:
@@ -107,8 +111,7 @@ def log_ratios(docs: DataFrame, trusted: Column, folder: str) -> DataFrame:
 
     The shares are add-one smoothed.  If the other half has no trusted document, the ratio is 0.
     """
-    marked = docs.select(half(F.col("text")).alias("half"), trusted.alias("t"), F.explode(_pieces(F.col("text"))).alias("piece"))
-    grams = marked.select("half", "t", F.explode(ngrams(F.col("piece"))).alias("gram"))
+    grams = ngrams(docs, half(F.col("text")).alias("half"), trusted.alias("t"))
     counted = lambda h: (F.count_if(F.col("half") == h).alias(f"n{h}"), F.count_if((F.col("half") == h) & F.col("t")).alias(f"t{h}"))
     counts = write_stage(grams.groupBy("gram").agg(*counted(0), *counted(1)), f"{folder}/counts")
     sums = [f(c).alias(f"{name}_{c}") for c in ("n0", "t0", "n1", "t1") for name, f in (("all", F.sum), ("once", lambda x: F.count_if(F.col(x) == 1)))]
@@ -125,47 +128,20 @@ def log_ratios(docs: DataFrame, trusted: Column, folder: str) -> DataFrame:
     return counts.select("gram", (F.col("n0") + F.col("n1")).alias("n"), F.array(ratio(1), ratio(0)).alias("ratios"))
 
 
-def _place(gram: Column) -> Column:
-    return gram.bitwiseAND(F.lit(FREQUENT - 1)).cast("int")
-
-
 def mean_ratios(docs: DataFrame, trusted: Column) -> DataFrame:
-    """``text_hash, mean``: the mean log ratio of the n-grams of each different text, 0 if it has none."""
+    """``text_hash, mean``: the mean log ratio of the n-grams of each different text that has any."""
     folder = new_run_folder(docs.sparkSession, "quality")
     ratios = write_stage(log_ratios(docs, trusted, folder), f"{folder}/ratios")
-    top = ratios.groupBy(_place(F.col("gram")).alias("at")).agg(F.max(F.struct("n", "gram", "ratios")).alias("top")).collect()  # a row for each place at most
-    grams, values = [0] * FREQUENT, [[0] * FREQUENT, [0] * FREQUENT]
-    for r in top:
-        grams[r["at"]] = r.top.gram
-        values[0][r["at"]], values[1][r["at"]] = r.top.ratios
-    grams, values = constant_array(grams, "bigint"), [constant_array(v, "int") for v in values]
-    known = lambda g: F.get(grams, _place(g)) == g
-
-    def parts(piece, own):
-        add = lambda a, x: a + F.when(known(x), F.get(own, _place(x))).otherwise(0)
-        return let(ngrams(piece), lambda g: F.struct(F.size(g).alias("size"), F.aggregate(g, F.lit(0).cast("long"), add).alias("total"), F.filter(g, lambda x: ~known(x)).alias("rest")))
-
-    of_half = F.when(half(F.col("text")) == 0, values[0]).otherwise(values[1])
-    scored = docs.select(
-        F.xxhash64("text").alias("text_hash"),
-        half(F.col("text")).alias("half"),
-        let(of_half, lambda own: F.transform(_pieces(F.col("text")), lambda p: parts(p, own))).alias("parts"),
-    )
-    split = write_stage(
-        scored.select(
-            "text_hash",
-            "half",
-            F.aggregate("parts.size", F.lit(0).cast("long"), lambda a, x: a + x).alias("size"),
-            F.aggregate("parts.total", F.lit(0).cast("long"), lambda a, x: a + x).alias("total"),
-            F.flatten("parts.rest").alias("rest"),
-        ),
-        f"{folder}/parts",
-    )
-    # Equal texts have equal parts, so sums over all copies divide to the mean of one.
-    rare = split.select("text_hash", "half", F.explode("rest").alias("gram")).join(ratios.select("gram", "ratios"), "gram")
-    rare = rare.select("text_hash", F.get("ratios", F.col("half").cast("int")).alias("total"), F.lit(0).cast("long").alias("size"))
-    sums = split.select("text_hash", "total", "size").union(rare).groupBy("text_hash").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
-    return sums.select("text_hash", (F.col("total") / F.greatest("size", F.lit(1)) / SCALE).alias("mean"))
+    of_half = lambda text_half: F.get("ratios", text_half.cast("int"))
+    top = ratios.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram", *(of_half(F.lit(h)).alias(f"ratio{h}") for h in (0, 1)))
+    grams = ngrams(docs, F.xxhash64("text").alias("text_hash"), half(F.col("text")).alias("half")).join(F.broadcast(top), "gram", "left")
+    ratio = F.when(F.col("half") == 0, F.col("ratio0")).otherwise(F.col("ratio1"))
+    rest = F.when(F.col("ratio0").isNull(), F.col("gram")).alias("rest")
+    # Equal texts have equal n-grams, so sums over all copies divide to the mean of one.
+    parts = write_stage(grams.groupBy("text_hash", "half", rest).agg(F.sum(ratio).alias("total"), F.count("*").alias("size")), f"{folder}/parts")
+    rare = parts.join(ratios.select(F.col("gram").alias("rest"), "ratios"), "rest").select("text_hash", (of_half(F.col("half")) * F.col("size")).alias("total"), "size")
+    sums = parts.where("rest IS NULL").select("text_hash", "total", "size").union(rare).groupBy("text_hash").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+    return sums.select("text_hash", (F.col("total") / F.col("size") / SCALE).alias("mean"))
 
 
 def judged(docs: DataFrame, column: str, trusted: Column | None = None) -> DataFrame:

@@ -105,6 +105,14 @@ def test_log_ratios_equal_plain_counting(spark, monkeypatch):
     assert good.columns == docs.columns and {r.quality for r in good.collect()} == {1}
 
 
+def test_every_run_of_characters_is_a_row(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_PIECE", 50)
+    texts = odd_texts()
+    found = quality_rules.ngrams(docs_of(spark, texts), F.col("doc_id")).groupBy("doc_id").count().collect()
+    expected = {i: sum(max(1, len(w) - 3) for w in WORD.findall(t or "")) for i, t in enumerate(texts, 1)}
+    assert dict(found) == {i: n for i, n in expected.items() if n}
+
+
 def test_a_document_has_no_say_in_its_own_score(spark):
     rng = random.Random(9)
     odd = "".join(rng.choice("bcdfghjklm") + " " * (rng.random() < 0.2) for _ in range(400))
